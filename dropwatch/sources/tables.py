@@ -1,0 +1,118 @@
+"""Output tables with atomic replace and append.
+
+A plain `mode("overwrite")` deletes the old files before the new ones are
+complete, so a job stopped half way leaves a partial table, and a rerun of
+an append doubles rows.  A `VersionedTable` avoids both without deleting
+anything: every write goes to a fresh folder `data/<version>` and becomes
+visible only when one small commit row is appended to `_commits`.
+
+- `replace(df)` commits a snapshot; readers see only the newest snapshot
+  and the deltas committed after it.
+- `append(df)` commits a delta on top of the current snapshot.
+- Every commit may carry a `tag` (a run id, a micro-batch id, a config
+  id); `tags()` lets a restarted job skip work that is already committed,
+  which makes appends idempotent.
+
+Folders of writes that were stopped before their commit are never read.
+The commit log holds one row per write, so reading it on the driver is
+cheap; the data itself is only ever read by Spark.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType(), False),
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("tag", T.StringType(), True),
+    T.StructField("schema_json", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("seq", T.LongType(), False),
+])
+
+
+class VersionedTable:
+    """A folder holding one table, replaced or extended by atomic commits."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def _commit_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _commits(self) -> list:
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_path).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: (r.committed_at, r.seq, r.version))
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def tags(self) -> set[str]:
+        """Tags of all committed writes."""
+        return {r.tag for r in self._commits() if r.tag is not None}
+
+    def _write(self, df: DataFrame, kind: str, tag: str | None, partition_by: list[str] | None) -> str:
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/data/{version}")
+        seq = len(self._commits())
+        commit = self.spark.createDataFrame(
+            [(version, kind, tag, df.schema.json(), dt.datetime.now(dt.timezone.utc), seq)], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commit_path)
+        return version
+
+    def replace(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
+        """Make `df` the whole content of the table."""
+        return self._write(df, "snapshot", tag, partition_by)
+
+    def append(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
+        """Add the rows of `df` to the table."""
+        return self._write(df, "delta", tag, partition_by)
+
+    def _visible(self) -> list:
+        commits = self._commits()
+        last_snapshot = max((i for i, r in enumerate(commits) if r.kind == "snapshot"), default=0)
+        return commits[last_snapshot:]
+
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The committed rows: the newest snapshot plus later deltas.
+        With `with_version`, each row carries the commit sequence number it
+        came from in `_commit_seq` (later writes have larger numbers)."""
+        visible = self._visible()
+        if not visible:
+            raise FileNotFoundError(f"no committed data in table {self.path}")
+        schema = T.StructType.fromJson(json.loads(visible[-1].schema_json))
+        parts = []
+        for r in visible:
+            part = self.spark.read.schema(schema).parquet(f"{self.path}/data/{r.version}")
+            if with_version:
+                part = part.withColumn("_commit_seq", F.lit(r.seq))
+            parts.append(part)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
+
+    def read_latest(self, keys: list[str]) -> DataFrame:
+        """Merge on read: for tables whose deltas carry new versions of
+        keyed rows, the row of each key from the latest commit."""
+        rows = self.read(with_version=True)
+        value_cols = [c for c in rows.columns if c not in keys and c != "_commit_seq"]
+        latest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*value_cols), F.col("_commit_seq")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
