@@ -24,10 +24,14 @@ def observed_calendar(clean: DataFrame) -> DataFrame:
 
     The days are taken from the (user_id, day, step_id) aggregate that the
     daily counts also use, so one shuffle of the attempts feeds both."""
-    days = step_days(clean, include_null_users=True).select("day").distinct()
-    # One row per calendar day: a single ordered partition is cheap.
+    return number_days(step_days(clean, include_null_users=True).select("day"))
+
+
+def number_days(days: DataFrame) -> DataFrame:
+    """Distinct days numbered 1..n, with n on every row.  One row per
+    calendar day, so the single ordered partition this needs is small."""
     w = Window.orderBy("day")
-    return (days.select("day", F.row_number().over(w).cast("int").alias("day_number"))
+    return (days.select("day").distinct().select("day", F.row_number().over(w).cast("int").alias("day_number"))
             .withColumn("last_day_number", F.max("day_number").over(Window.partitionBy()).cast("int")))
 
 

@@ -19,6 +19,12 @@ from dropwatch.sources import VersionedTable
 from dropwatch.sources.exports import CourseTables, load_course_tables
 
 
+# Parameters that change the feature table; the others only change the
+# split and the model.
+_FEATURE_PARAMS = {"first_course_day", "window", "horizon"}
+_SHARED = ("clean", "kept", "calendar", "daily", "first_days", "panel", "window_sums", "features")
+
+
 class CoursePipeline:
     """Lazy intermediate tables of one course run."""
 
@@ -31,7 +37,15 @@ class CoursePipeline:
         return cls(load_course_tables(spark, data_dir), params)
 
     def with_params(self, **changes) -> "CoursePipeline":
-        return CoursePipeline(self.tables, dataclasses.replace(self.params, **changes))
+        """A pipeline with changed parameters.  When the changes only concern
+        the split and the model, the new pipeline shares this one's feature
+        plan (and any persisted data behind it)."""
+        out = CoursePipeline(self.tables, dataclasses.replace(self.params, **changes))
+        if not set(changes) & _FEATURE_PARAMS:
+            for name in _SHARED:
+                if name in self.__dict__:
+                    out.__dict__[name] = self.__dict__[name]
+        return out
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -32,6 +32,11 @@ class ExportSchema:
     def names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    @property
+    def ddl(self) -> str:
+        """The declared columns as a DDL schema string."""
+        return ", ".join(f"{c} {t}" for c, t in self.columns if t is not None)
+
 
 SUBMISSIONS = ExportSchema(
     "submissions",
