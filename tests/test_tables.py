@@ -1,0 +1,41 @@
+"""Atomic replace and append of output tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from dropwatch.sources import VersionedTable
+
+
+def test_replace_append_and_tags(spark, scratch_dir):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "t"))
+    assert not t.exists()
+    t.replace(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), tag="first")
+    t.append(spark.createDataFrame([(3, "c")], "k int, v string"), tag="second")
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    t.replace(spark.createDataFrame([(9, "z")], "k int, v string"))
+    assert [tuple(r) for r in t.read().collect()] == [(9, "z")]
+    assert t.tags() == {"first", "second"}
+
+
+def test_latest_row_per_key_on_read(spark, scratch_dir):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "t"))
+    t.replace(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    t.append(spark.createDataFrame([(1, "a2")], "k int, v string"))
+    assert sorted(tuple(r) for r in t.read_latest(["k"]).collect()) == [(1, "a2"), (2, "b")]
+
+
+def test_a_stopped_write_is_invisible(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    t = VersionedTable(spark, path)
+    t.replace(spark.createDataFrame([(1,)], "k int"))
+    # A write that stopped before its commit: data files without a commit row.
+    spark.createDataFrame([(5,), (6,)], "k int").write.parquet(os.path.join(path, "data", "stopped"))
+    assert [r.k for r in t.read().collect()] == [1]
+
+
+def test_reading_an_empty_table_fails_clearly(spark, scratch_dir):
+    with pytest.raises(FileNotFoundError):
+        VersionedTable(spark, os.path.join(scratch_dir, "none")).read()
