@@ -14,6 +14,8 @@ visible only when one small commit row is appended to `_commits`.
   which makes appends idempotent.
 
 Folders of writes that were stopped before their commit are never read.
+Writers may run concurrently (for example from several driver threads):
+every data folder and every commit row has a folder of its own.
 The commit log holds one row per write, so reading it on the driver is
 cheap; the data itself is only ever read by Spark.
 """
@@ -52,7 +54,7 @@ class VersionedTable:
 
     def _commits(self) -> list:
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_path).collect()
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commit_path}/*").collect()
         except AnalysisException:
             return []
         return sorted(rows, key=lambda r: (r.committed_at, r.seq, r.version))
@@ -73,7 +75,9 @@ class VersionedTable:
         seq = len(self._commits())
         commit = self.spark.createDataFrame(
             [(version, kind, tag, df.schema.json(), dt.datetime.now(dt.timezone.utc), seq)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commit_path)
+        # Each commit row gets its own folder, so concurrent writers never
+        # share a job's temporary output folder.
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commit_path}/{version}")
         return version
 
     def replace(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
