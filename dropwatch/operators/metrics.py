@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropwatch.operators.sizing import cut_lineage
+
 RANGES = 64
 
 
@@ -67,7 +69,7 @@ def _auc_expr() -> F.Column:
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: exact roc_auc (ties half; NULL when a class is absent),
     n_pos, n_neg."""
-    cum = _with_cumulative(score_counts(scored, score, label))
+    cum = _with_cumulative(cut_lineage(score_counts(scored, score, label)))
     agg = cum.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("num"),
                   F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"))
     # A global aggregate always yields one row; empty input gives NULL sums.
@@ -79,7 +81,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
 
 def grouped_roc_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact roc_auc, n_pos and n_neg per group of `by`."""
-    cum = _with_cumulative(score_counts(scored, score, label, tuple(by)), tuple(by))
+    cum = _with_cumulative(cut_lineage(score_counts(scored, score, label, tuple(by))), tuple(by))
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("num"),
         F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"))
@@ -92,7 +94,7 @@ def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label"
     exact.  The error is at most half the share of (positive, negative)
     pairs that fall into a common range, so equal-frequency ranges keep
     it far below 1% for large inputs; one pass plus a quantile sketch."""
-    typed = scored.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label"))
+    typed = cut_lineage(scored.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label")))
     cuts = sorted(set(typed.approxQuantile("score", [i / bins for i in range(1, bins)], 1.0 / (4 * bins))))
     binned = _bucketize(typed, "score", cuts, "bin")
     return roc_auc(binned, "bin", "label")
@@ -108,7 +110,7 @@ def _bucketize(df: DataFrame, col: str, cuts: list[float], out: str) -> DataFram
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row per distinct score s: tpr and fpr of the rule score >= s
     (NULL when that class is absent)."""
-    cum = _with_cumulative(score_counts(scored, score, label))
+    cum = _with_cumulative(cut_lineage(score_counts(scored, score, label)))
     tot = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     out = cum.join(F.broadcast(tot), F.lit(True))
     tpr = F.when(F.col("P") > 0, (F.col("pos") + F.col("pos_above")) / F.col("P"))

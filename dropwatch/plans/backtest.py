@@ -31,13 +31,27 @@ def backtest_checkpoints(pipeline: CoursePipeline, start: dt.date, end: dt.date,
                            T.StructField("roc_auc", T.DoubleType())])
     if not days:
         return spark.createDataFrame([], schema)
-    features = pipeline.features.select("user_id", "day", *feats, p.target)
+    # Read by the fits, the scoring and the counts: build it once.
+    features = pipeline.features.select("user_id", "day", *feats, p.target).persist(StorageLevel.MEMORY_AND_DISK)
     checkpoints = F.array(*[F.lit(d) for d in days])
-    train = (features.where(F.col("day") < F.lit(days[-1]))
-             .withColumn("checkpoint", F.explode(F.filter(checkpoints, lambda c: c > F.col("day"))))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    fits = fit_logistic_groups(train, feats, p.target, "checkpoint", C=C)
+    # Identical rows of a day carry the same loss terms: collapse them into
+    # a multiplicity before expanding rows to the checkpoints they train.
+    grouped = (features.where(F.col("day") < F.lit(days[-1]))
+               .groupBy("day", *feats, p.target).agg(F.count(F.lit(1)).alias("n"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    # Warm start: one pooled fit on all rows before the last checkpoint puts
+    # every checkpoint's Newton iteration close to its optimum.
+    pooled = fit_logistic_groups(grouped.withColumn("_all", F.lit(0)), feats, p.target, "_all", C=C,
+                                 weight="n", tol=1e-4)
+    start = None
+    if pooled:
+        w0, b0, _ = pooled[0]
+        start = [*w0, b0]
+    train = (grouped.withColumn("checkpoint", F.explode(F.filter(checkpoints, lambda c: c > F.col("day"))))
+             .drop("day").persist(StorageLevel.MEMORY_AND_DISK))
+    fits = fit_logistic_groups(train, feats, p.target, "checkpoint", C=C, weight="n", start=start)
     train.unpersist()
+    grouped.unpersist()
     test = features.where(F.col("day").isin(days)).withColumn("checkpoint", F.col("day"))
     scored = logistic_scores(test, fits, feats, "checkpoint") if fits else test.withColumn("pred_proba", F.lit(None))
     auc = grouped_roc_auc(scored, ["checkpoint"], "pred_proba", p.target)
