@@ -24,8 +24,10 @@ CLEAN_COLUMNS = ["submission_id", "step_id", "user_id", "day", "status", "score"
 
 
 def staff_ids(course_staff: DataFrame) -> DataFrame:
-    """Distinct staff user ids, a small table."""
-    return course_staff.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    """Staff user ids, a small table.  Used only on the right of anti
+    joins, where repeated ids change nothing, so no distinct (and no
+    shuffle) is needed."""
+    return course_staff.select("user_id").where(F.col("user_id").isNotNull())
 
 
 def exclude_users(df: DataFrame, excluded: DataFrame) -> DataFrame:

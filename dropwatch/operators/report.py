@@ -33,3 +33,14 @@ def risk_report(gradebook: DataFrame, predictions: DataFrame, course_staff: Data
 def with_display_labels(report: DataFrame) -> DataFrame:
     """The report with the page's display names for points and probability."""
     return report.withColumnsRenamed(DISPLAY_LABELS)
+
+
+def write_report(report_df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Replace the report table at `path`, rows in rank order (the sort is
+    range-partitioned, so files and the rows inside them follow the rank).
+    Returns the committed version."""
+    from dropwatch.sources import VersionedTable
+    ordered = report_df.orderBy("rank")
+    if fmt == "parquet":
+        return VersionedTable(report_df.sparkSession, path).replace(ordered)
+    raise ValueError(f"unsupported report format: {fmt}")

@@ -13,7 +13,7 @@ checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,14 @@ def _pipe(spark: SparkSession, data_dir: str, **changes) -> CoursePipeline:
 
 def output_root(spark: SparkSession) -> str:
     """A fresh folder for job outputs under the cluster's shared checkpoint
-    directory (`spark.checkpoint.dir`)."""
+    directory (`spark.checkpoint.dir`).  A local-mode session without one
+    gets a new temporary folder on this machine; on a cluster the setting
+    is required, since every executor must see the folder."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        base = tempfile.mkdtemp(prefix="dropwatch-")
     return f"{base.rstrip('/')}/dropwatch-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
@@ -365,3 +369,19 @@ def submission_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.submission_drop_audit(t.submissions, t.course_structure, t.course_staff, p.params.first_course_day)
 
 
+
+
+def write_typed_export(spark: SparkSession, data_dir: str, table: str, output_path: str) -> DataFrame:
+    """Read one export with its declared types and replace the typed table
+    at `output_path`; returns the written table."""
+    readers = {"submissions": ingest_submissions, "course_structure": ingest_course_structure,
+               "gradebook": ingest_gradebook}
+    VersionedTable(spark, output_path).replace(readers[table](spark, data_dir))
+    return VersionedTable(spark, output_path).read()
+
+
+def write_at_risk_report(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Build the at-risk report and replace the table at `output_path`, in
+    rank order; returns the written table."""
+    report.write_report(at_risk_report(spark, data_dir), output_path)
+    return VersionedTable(spark, output_path).read()
