@@ -16,6 +16,8 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_shape(spark, sf001):
+    # A persisted identical plan from another test would be substituted in.
+    spark.catalog.clearCache()
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
