@@ -20,7 +20,7 @@ from dropwatch.functions import solves
 def observed_calendar(clean: DataFrame) -> DataFrame:
     """Distinct days of the cleaned attempts (null users included),
     numbered 1..n in ascending order.  Days nobody worked on are absent.
-    Columns: day, day_number, last_day_number.
+    Columns: day, day_number, last_day_number, last_day.
 
     The days are taken from the (user_id, day, step_id) aggregate that the
     daily counts also use, so one shuffle of the attempts feeds both."""
@@ -31,8 +31,10 @@ def number_days(days: DataFrame) -> DataFrame:
     """Distinct days numbered 1..n, with n on every row.  One row per
     calendar day, so the single ordered partition this needs is small."""
     w = Window.orderBy("day")
+    whole = Window.partitionBy()
     return (days.select("day").distinct().select("day", F.row_number().over(w).cast("int").alias("day_number"))
-            .withColumn("last_day_number", F.max("day_number").over(Window.partitionBy()).cast("int")))
+            .withColumn("last_day_number", F.max("day_number").over(whole).cast("int"))
+            .withColumn("last_day", F.max("day").over(whole)))
 
 
 def step_days(clean: DataFrame, include_null_users: bool = False) -> DataFrame:

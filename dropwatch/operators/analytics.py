@@ -141,10 +141,10 @@ def learner_summary(daily: DataFrame, first_days: DataFrame, calendar: DataFrame
                                        F.count(F.lit(1)).cast("bigint").alias("active_days"),
                                        F.sum("n_submits").cast("bigint").alias("submissions"),
                                        F.sum("n_solved_tasks").cast("bigint").alias("solved_total"))
-    last_day = calendar.agg(F.max("day").alias("last_observed"))
-    # `last_day` is one row; attaching it is a map-side broadcast, one output
-    # row per learner.
-    out = first_days.join(agg, "user_id", "left").join(F.broadcast(last_day), F.lit(True))
+    # Every last active day is an observed day, so an equi-join with the
+    # broadcast calendar attaches the calendar's last day to each learner.
+    ends = F.broadcast(calendar.select(F.col("day").alias("last_active_day"), F.col("last_day").alias("last_observed")))
+    out = first_days.join(agg, "user_id", "left").join(ends, "last_active_day", "left")
     return out.select("user_id", "first_day", "last_active_day", "active_days", "submissions", "solved_total",
                       F.datediff("last_observed", "last_active_day").cast("int").alias("days_offline_now"))
 
@@ -152,8 +152,8 @@ def learner_summary(daily: DataFrame, first_days: DataFrame, calendar: DataFrame
 def retention_curve(summary: DataFrame, calendar: DataFrame) -> DataFrame:
     """Share of learners still active k days after their first day, among
     learners observed for at least k days."""
-    last_day = calendar.agg(F.max("day").alias("last_observed"))
-    spans = summary.join(F.broadcast(last_day), F.lit(True)).select(
+    ends = F.broadcast(calendar.select(F.col("day").alias("last_active_day"), F.col("last_day").alias("last_observed")))
+    spans = summary.join(ends, "last_active_day").select(
         F.datediff("last_observed", "first_day").alias("observed"),
         F.datediff("last_active_day", "first_day").alias("active"))
     observed = spans.groupBy(F.col("observed").alias("k")).agg(F.count(F.lit(1)).alias("n_obs"))

@@ -37,8 +37,11 @@ def _with_cumulative(counts: DataFrame, by: tuple = (), ranges: int = RANGES) ->
     ordered = Window.partitionBy(*by).orderBy("b")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*by)
     offsets = totals.select(
         *by, "b",
+        F.sum("bp").over(whole).alias("pos_total"),
+        F.sum("bn").over(whole).alias("neg_total"),
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("off_neg_below"),
         F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("off_pos_below"),
         F.coalesce(F.sum("bn").over(after), F.lit(0)).alias("off_neg_above"),
@@ -58,7 +61,8 @@ def _with_cumulative(counts: DataFrame, by: tuple = (), ranges: int = RANGES) ->
         (F.col("ln") + F.col("off_neg_below")).alias("neg_below"),
         (F.col("lp") + F.col("off_pos_below")).alias("pos_below"),
         (F.col("un") + F.col("off_neg_above")).alias("neg_above"),
-        (F.col("up") + F.col("off_pos_above")).alias("pos_above"))
+        (F.col("up") + F.col("off_pos_above")).alias("pos_above"),
+        "pos_total", "neg_total")
 
 
 def _auc_expr() -> F.Column:
@@ -110,11 +114,9 @@ def _bucketize(df: DataFrame, col: str, cuts: list[float], out: str) -> DataFram
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row per distinct score s: tpr and fpr of the rule score >= s
     (NULL when that class is absent)."""
-    cum = _with_cumulative(cut_lineage(score_counts(scored, score, label)))
-    tot = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    out = cum.join(F.broadcast(tot), F.lit(True))
-    tpr = F.when(F.col("P") > 0, (F.col("pos") + F.col("pos_above")) / F.col("P"))
-    fpr = F.when(F.col("N") > 0, (F.col("neg") + F.col("neg_above")) / F.col("N"))
+    out = _with_cumulative(cut_lineage(score_counts(scored, score, label)))
+    tpr = F.when(F.col("pos_total") > 0, (F.col("pos") + F.col("pos_above")) / F.col("pos_total"))
+    fpr = F.when(F.col("neg_total") > 0, (F.col("neg") + F.col("neg_above")) / F.col("neg_total"))
     return out.select(F.col("s").alias("threshold"), tpr.alias("tpr"), fpr.alias("fpr"))
 
 
