@@ -88,6 +88,11 @@ def churn_features(panel: DataFrame, window: int = 14, horizon: int = 14,
     return _derive(sums, window, F.col("sum_submits_future14d") == 0, rate, avg, target)
 
 
+def derive_features(sums: DataFrame, window: int = 14, horizon_col: str = "sum_submits_future14d") -> DataFrame:
+    """The standard feature columns from `window_sums` output."""
+    return _derive(sums, window, F.col(horizon_col) == 0, "success_rate_14d", "avg_submits_14d", "target_14d")
+
+
 def calendar_window_features(panel: DataFrame, window_days: int = 14, horizon_days: int = 14) -> DataFrame:
     """As `churn_features`, but the trailing frame spans the calendar days
     d - (window_days - 1) .. d and the label frame d + 1 .. d + horizon_days.

@@ -99,13 +99,23 @@ def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structu
                            course_staff: DataFrame, first_course_day: dt.date, state_path: str,
                            features_path: str, checkpoint_path: str, window: int = 14, horizon: int = 14,
                            files_per_batch: int = 8):
-    """Keep the churn features current.  Each batch folds its cleaned rows
-    into step-day partial counts and the set of observed days (both small
-    next to the raw attempts), then recomputes the features of the learners
-    the batch touched; when the batch adds an observed day, every learner
-    gains a row and the labels before it change, so all learners are
-    recomputed from the step-day counts.  Revised rows are merged into the
-    features table keyed by (user_id, day)."""
+    """Keep the churn features current.
+
+    Each batch folds its cleaned rows into step-day partial counts and the
+    set of observed days (both small next to the raw attempts), then
+    revises only the feature rows that can change:
+
+    - learners with rows in the batch are recomputed from their step-day
+      counts;
+    - when the batch only appends observed days after all known ones, every
+      other learner gains the new rows and its last `horizon` rows get new
+      labels, so only that tail is recomputed, carrying the running solved
+      total and latest active day from the stored row before it;
+    - a batch that adds a day between known days renumbers the calendar,
+      and all learners are recomputed.
+
+    Revised rows are merged into the features table keyed by (user_id,
+    day); a restarted batch sees the same state and writes the same rows."""
     src = _source(spark, landing_dir, files_per_batch)
     steps = VersionedTable(spark, f"{state_path}/step_days")
     days = VersionedTable(spark, f"{state_path}/days")
@@ -119,28 +129,66 @@ def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structu
         partial = activity.step_days(clean, include_null_users=True)
         if f"{tag}-steps" not in steps.tags():
             steps.append(partial, tag=f"{tag}-steps")
-        new_days = clean.select("day").distinct()
-        known = days.read() if days.exists() else None
-        added = new_days if known is None else new_days.join(known, "day", "left_anti")
-        grew = added.limit(1).count() > 0
-        if grew and f"{tag}-days" not in days.tags():
-            days.append(added, tag=f"{tag}-days")
+        batch_days = clean.select("day").distinct()
+        known = days.read().where(F.col("batch_id") < batch_id).select("day") if days.exists() else None
+        added = batch_days if known is None else batch_days.join(known, "day", "left_anti")
+        first_added = added.agg(F.min("day")).first()[0]
+        last_known = known.agg(F.max("day")).first()[0] if known is not None else None
+        if first_added is not None and f"{tag}-days" not in days.tags():
+            days.append(added.withColumn("batch_id", F.lit(batch_id)), tag=f"{tag}-days")
+        calendar = activity.number_days(days.read().select("day"))
+        daily = _daily_from_steps(steps)
         touched = partial.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        folded = (steps.read().groupBy(*STEP_DAY_KEYS)
-                  .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))
-        daily = (folded.where(F.col("user_id").isNotNull()).groupBy("user_id", "day")
-                 .agg(F.sum("n_rows").cast("bigint").alias("n_submits"),
-                      F.count("step_id").cast("bigint").alias("n_tasks"),
-                      F.count(F.when(F.col("solved") == 1, F.col("step_id"))).cast("bigint").alias("n_solved_tasks")))
-        if not grew:
-            daily = daily.join(touched, "user_id", "left_semi")
-        calendar = activity.number_days(days.read())
-        panel = activity.activity_panel(clean, calendar, daily)
-        out.append(features.churn_features(panel, window, horizon), tag=tag)
+        mine = daily.join(touched, "user_id", "left_semi")
+        revised = features.churn_features(activity.activity_panel(clean, calendar, mine), window, horizon)
+        if first_added is None:
+            out.append(revised, tag=tag)
+            return
+        others = daily.join(touched, "user_id", "left_anti")
+        if last_known is not None and first_added > last_known and out.exists():
+            tail = _tail_features(activity.activity_panel(clean, calendar, others), calendar, out,
+                                  first_added, window, horizon)
+        else:
+            tail = features.churn_features(activity.activity_panel(clean, calendar, others), window, horizon)
+        out.append(revised.unionByName(tail), tag=tag)
 
     return _run(src, refresh, checkpoint_path, mode="append")
 
 
+def _daily_from_steps(steps: VersionedTable) -> DataFrame:
+    folded = (steps.read().groupBy(*STEP_DAY_KEYS)
+              .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))
+    return (folded.where(F.col("user_id").isNotNull()).groupBy("user_id", "day")
+            .agg(F.sum("n_rows").cast("bigint").alias("n_submits"),
+                 F.count("step_id").cast("bigint").alias("n_tasks"),
+                 F.count(F.when(F.col("solved") == 1, F.col("step_id"))).cast("bigint").alias("n_solved_tasks")))
+
+
+def _tail_features(panel: DataFrame, calendar: DataFrame, stored: VersionedTable, first_added: dt.date,
+                   window: int, horizon: int) -> DataFrame:
+    """Features of the rows from `horizon` rows before the first appended
+    day on, for learners whose older rows cannot change.  Trailing frames
+    read `window - 1` more rows of context; the running solved total and
+    the latest active day continue from the stored row just before the
+    context."""
+    numbers = F.broadcast(calendar.select("day", "day_number"))
+    first_new = calendar.where(F.col("day") == F.lit(first_added)).select("day_number").first()[0]
+    write_start = first_new - horizon
+    ctx_start = write_start - (window - 1)
+    tail = panel.join(numbers, "day").where(F.col("day_number") >= F.lit(ctx_start))
+    before = calendar.where(F.col("day_number") == F.lit(ctx_start - 1)).select("day").first()
+    sums = features.window_sums(tail.drop("day_number"), window, horizon)
+    if before is not None:
+        prev = (stored.read_latest(["user_id", "day"]).where(F.col("day") == F.lit(before[0]))
+                .select("user_id", F.col("solved_total").alias("solved_before"),
+                        F.date_sub("day", F.col("days_offline")).alias("active_before")))
+        sums = (sums.join(prev, "user_id", "left")
+                .withColumn("solved_total", F.col("solved_total") + F.coalesce("solved_before", F.lit(0)))
+                .withColumn("last_active_day", F.coalesce("last_active_day", "active_before")))
+    rows = features.derive_features(sums, window)
+    return rows.join(numbers, "day").where(F.col("day_number") >= F.lit(write_start)).drop("day_number")
+
+
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
     """The refreshed features: each (user_id, day) row from its latest
     revision."""
