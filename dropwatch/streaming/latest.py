@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dropwatch.operators.audits import latest_versions
 from dropwatch.sources import VersionedTable

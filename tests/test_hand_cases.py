@@ -11,12 +11,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dropwatch.operators import activity, cleaning, features, metrics, report
+from dropwatch.operators import features, metrics, report
 from dropwatch.operators.features import SplitError
 from dropwatch.params import CourseParams
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources.exports import (COURSE_STAFF, COURSE_STRUCTURE, GRADEBOOK, SUBMISSIONS, CourseTables,
-                                       MissingColumnError, read_export)
+from dropwatch.sources.exports import COURSE_STRUCTURE, SUBMISSIONS, CourseTables, MissingColumnError, read_export
 
 STRUCTURE_CSV = """step_id,step_cost
 10,1
