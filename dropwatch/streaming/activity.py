@@ -14,6 +14,8 @@ from dropwatch.sources import VersionedTable
 from dropwatch.sources.exports import SUBMISSIONS, SUBMISSIONS_FULL, bind_columns
 
 STEP_DAY_KEYS = ["user_id", "day", "step_id"]
+# Replace accumulated deltas by one snapshot after this many batches.
+COMPACT_EVERY = 16
 
 
 def _source(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -30,11 +32,17 @@ def _run(df: DataFrame, fn, checkpoint_path: str, mode: str = "update"):
 
 
 def _tagged_append(table_path: str, keys: list[str] | None = None):
+    """A foreachBatch sink appending each batch once (tag = batch id).  With
+    `keys`, every COMPACT_EVERY batches the table is replaced by its latest
+    row per key, so reads never scan an unbounded list of deltas."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, table_path)
         tag = f"batch-{batch_id}"
-        if tag not in table.tags():
+        tags = table.tags()
+        if tag not in tags:
             table.append(batch, tag=tag)
+        if keys and batch_id > 0 and batch_id % COMPACT_EVERY == 0 and f"{tag}-compact" not in tags:
+            table.replace(table.read_latest(keys), tag=f"{tag}-compact")
     return write
 
 
@@ -50,7 +58,7 @@ def stream_daily_activity(spark: SparkSession, landing_dir: str, course_structur
     counts = (clean.where(F.col("user_id").isNotNull()).groupBy(*STEP_DAY_KEYS)
               .agg(F.count("submission_id").alias("n_rows"),
                    F.max(solves().cast("int")).alias("solved")))
-    return _run(counts, _tagged_append(table_path), checkpoint_path)
+    return _run(counts, _tagged_append(table_path, STEP_DAY_KEYS), checkpoint_path)
 
 
 def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
@@ -72,7 +80,7 @@ def stream_learner_last_seen(spark: SparkSession, landing_dir: str, table_path:
     agg = src.groupBy("user_id").agg(F.min("submission_time").alias("first_submission_time"),
                                      F.max("submission_time").alias("last_submission_time"),
                                      F.count(F.lit(1)).alias("submissions"))
-    return _run(agg, _tagged_append(table_path), checkpoint_path)
+    return _run(agg, _tagged_append(table_path, ["user_id"]), checkpoint_path)
 
 
 def read_learner_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
@@ -151,10 +159,25 @@ def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structu
         else:
             tail = features.churn_features(activity.activity_panel(clean, calendar, others), window, horizon)
         out.append(revised.unionByName(tail), tag=tag)
+        _compact(batch_id, tag, steps, out)
 
     return _run(src, refresh, checkpoint_path, mode="append")
 
 
+def _compact(batch_id: int, tag: str, steps: VersionedTable, out: VersionedTable) -> None:
+    """Every COMPACT_EVERY batches, fold the step-day deltas into one
+    snapshot of summed counts and replace the features by their latest row
+    per key."""
+    if batch_id == 0 or batch_id % COMPACT_EVERY:
+        return
+    if f"{tag}-compact" not in steps.tags():
+        folded = (steps.read().groupBy(*STEP_DAY_KEYS)
+                  .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))
+        steps.replace(folded, tag=f"{tag}-compact")
+    if f"{tag}-compact" not in out.tags():
+        out.replace(out.read_latest(["user_id", "day"]), tag=f"{tag}-compact")
+
+
 def _daily_from_steps(steps: VersionedTable) -> DataFrame:
     folded = (steps.read().groupBy(*STEP_DAY_KEYS)
               .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))

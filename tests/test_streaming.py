@@ -121,3 +121,22 @@ def test_hourly_stream_counts_only_rows_within_the_watermark(spark, sf001, stage
     assert got.where(F.col("submissions") <= 0).count() == 0
     assert got.agg(F.sum("submissions")).first()[0] <= total
     assert got.select("window_start").distinct().count() == got.count()
+
+
+def test_compaction_keeps_results(spark, sf001, staged, monkeypatch):
+    monkeypatch.setattr(sa, "COMPACT_EVERY", 2)
+    root, parts = staged
+    landing = os.path.join(root, "landing")
+    _arrive(parts, landing)
+    t = load_course_tables(spark, sf001)
+    start = CourseParams().first_course_day
+    sa.stream_daily_activity(spark, landing, t.course_structure, t.course_staff, start,
+                             os.path.join(root, "daily"), os.path.join(root, "ck1"), files_per_batch=1)
+    sa.stream_feature_refresh(spark, landing, t.course_structure, t.course_staff, start,
+                              os.path.join(root, "state"), os.path.join(root, "features"),
+                              os.path.join(root, "ck2"), files_per_batch=1)
+    from dropwatch.sources import VersionedTable
+    assert any(tag.endswith("-compact") for tag in VersionedTable(spark, os.path.join(root, "daily")).tags())
+    p = CoursePipeline(t)
+    assert _rows(sa.read_daily_activity(spark, os.path.join(root, "daily"))) == _rows(p.daily)
+    assert _rows(sa.read_features(spark, os.path.join(root, "features"))) == _rows(p.features)
