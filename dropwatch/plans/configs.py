@@ -50,13 +50,16 @@ def validate_run_configs(tables: CourseTables, run_configs: DataFrame, base: Cou
     before the checkpoint, or all with one label)."""
     configs = run_configs.select("config_id", "model_name", "first_course_day", "checkpoint", "features", "target")
     starts = [r[0] for r in configs.select("first_course_day").distinct().collect()]
+    if not starts:
+        return configs.select("config_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     checks = []
     for start in starts:
         pipe = CoursePipeline(tables, dataclasses.replace(base or CourseParams(), first_course_day=start))
         mine = configs.where(F.col("first_course_day") == F.lit(start)).select("config_id", "checkpoint")
         observed = mine.join(pipe.calendar.select(F.col("day").alias("checkpoint"), F.lit(True).alias("observed")),
                              "checkpoint", "left")
-        # One row per observed day: the label counts the split needs.
+        # One row per observed day: the label counts the split needs.  The
+        # range join pairs each configuration (a handful) with those days.
         per_day = pipe.features.groupBy("day").agg(F.count(F.lit(1)).alias("n"),
                                                    F.sum("target_14d").alias("pos"))
         before = (mine.join(F.broadcast(per_day), F.col("day") < F.col("checkpoint"))
