@@ -28,7 +28,7 @@ from dropwatch.llm.components import connected_components
 from dropwatch.llm.text_scan import TextSlice, mix, text_slices
 from dropwatch.operators.sizing import cut_lineage, small_side
 
-COUNTERS = 1 << 20     # cells of the token frequency sketch, 4 MB for any corpus
+COUNTERS = 1 << 20     # cells of the word frequency sketch, 4 MB for any corpus
 MAX_SHARED = 4         # the largest L a document may choose
 VERIFY_COST = 8        # cost of one candidate, in posting-list entries
 PARITY_BITS = 2048     # largest sketches that posting-list entries carry
@@ -39,28 +39,18 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER_CASE = {c: c + 32 for c in range(0x41, 0x5B)}
 
 
-def _distinct_tokens(texts: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 58-bit n-gram tokens of each text, sorted by text and token."""
-    tokens, doc = texts.lowered().windows(size)
-    tokens = tokens >> (np.uint64(64) - _TOKEN_BITS)
-    order = np.lexsort((tokens, doc))
-    tokens, doc = tokens[order], doc[order]
-    new = np.ones(len(tokens), dtype=bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (doc[1:] != doc[:-1])
-    return tokens[new], doc[new]
-
-
-def token_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """Documents per token over the whole table, in a fixed number of cells.
-    Each task sends one array, and a second layer of tasks adds them up.
-    Cells are shared, so counts are upper bounds; they only set the order."""
+def word_frequencies(docs: DataFrame) -> np.ndarray:
+    """Occurrences of every word in the whole table, in a fixed number of
+    cells.  Each task sends one array, and a second layer of tasks adds them
+    up.  Words share cells, so counts are upper bounds; they only set the
+    order in which tokens are looked at."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                tokens, _ = _distinct_tokens(texts, size)
-                cells += np.bincount(tokens & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
+                cell = texts.lowered().word_hashes & np.uint64(COUNTERS - 1)
+                cells += np.bincount(cell.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
         yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +65,26 @@ def token_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return np.sum([np.frombuffer(r.cells, dtype=np.uint32) for r in merged], axis=0, dtype=np.uint64)
 
 
+def _distinct_tokens(texts: TextSlice, size: int, frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct 58-bit n-gram tokens of each text with their text number,
+    sorted by both, and the frequency of the rarest word in each: no n-gram is
+    more frequent than its rarest word."""
+    texts = texts.lowered()
+    tokens, doc, first = texts.windows(size)
+    tokens = tokens >> (np.uint64(64) - _TOKEN_BITS)
+    order = np.lexsort((tokens, doc))
+    tokens, doc, first = tokens[order], doc[order], first[order]
+    new = np.ones(len(tokens), dtype=bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (doc[1:] != doc[:-1])
+    tokens, doc, first = tokens[new], doc[new], first[new]
+    seen = frequencies[texts.word_hashes & np.uint64(COUNTERS - 1)]
+    last = texts.first_word[doc + 1] - 1
+    rarest = seen[first]
+    for k in range(1, size):
+        rarest = np.minimum(rarest, seen[np.minimum(first + k, last)])
+    return tokens, doc, rarest
+
+
 def _profiles(docs: DataFrame, size: int, threshold: float, frequencies: np.ndarray) -> DataFrame:
     """Per text: its number of tokens, two digests of the token set, its L,
     the prefix tokens, and two sketches that rule pairs out unread."""
@@ -83,11 +93,10 @@ def _profiles(docs: DataFrame, size: int, threshold: float, frequencies: np.ndar
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
-                tokens, doc = _distinct_tokens(texts, size)
+                tokens, doc, seen = _distinct_tokens(texts, size, shared.value)
                 bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(salt)))))
                         for salt in (1, 2)]
-                seen = shared.value[tokens & np.uint64(COUNTERS - 1)]
                 rarity = np.frexp(seen.astype(np.float64))[1]
                 chosen = [_choose_prefix(tokens[a:b], rarity[a:b], seen[a:b], threshold)
                           for a, b in zip(bounds[:-1], bounds[1:])]
@@ -275,7 +284,7 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Da
     an id count as one document.  A row with a null id keeps a null component.
     Other columns are ignored."""
     docs = docs.select("doc_id", "text")
-    profiles = cut_lineage(_profiles(docs, size, threshold, token_frequencies(docs, size)))
+    profiles = cut_lineage(_profiles(docs, size, threshold, word_frequencies(docs)))
     key = ["n_shingles", "digest_a", "digest_b"]
     known = profiles.where("n_shingles > 0 and doc_id is not null")
     members = known.select("doc_id", *key).distinct()

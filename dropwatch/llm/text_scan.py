@@ -84,26 +84,28 @@ class TextSlice:
         spans = (self._sums[ends] - self._sums[starts]) * down[starts]
         return mix(spans + (ends - starts).astype(np.uint64))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and text number of every run of `size` words within a text.  A
-        text with fewer words, but at least one, gives its whole sequence."""
-        h = self.hashes(*self.words)
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, text number and first word of every run of `size` words within
+        a text.  A text with fewer words, but at least one, gives them all."""
+        h = self.word_hashes
         n = len(h)
         rolled = np.zeros(n, dtype=np.uint64)
-        with np.errstate(over="ignore"):
-            for k in range(min(size, n)):
-                rolled[:n - k] = mix(rolled[:n - k] * _BASE + h[k:])
+        for k in range(min(size, n)):
+            rolled[:n - k] = mix(rolled[:n - k] * _BASE + h[k:])
         counts = np.diff(self.first_word)
         doc = np.repeat(np.arange(len(self)), counts)
-        at = np.arange(n)
-        keep = at + size <= self.first_word[doc + 1]
+        whole = np.flatnonzero(np.arange(n) + size <= self.first_word[doc + 1])
         short = np.flatnonzero((counts > 0) & (counts < size))
-        out, owner = rolled[keep], doc[keep]
-        if len(short):
-            whole = np.array([_sequence_hash(h[self.first_word[d]:self.first_word[d + 1]]) for d in short],
-                             dtype=np.uint64)
-            out, owner = np.concatenate((out, whole)), np.concatenate((owner, short))
-        return out, owner
+        if not len(short):
+            return rolled[whole], doc[whole], whole
+        first = self.first_word[short]
+        sequences = np.array([_sequence_hash(h[a:a + n]) for a, n in zip(first, counts[short])], dtype=np.uint64)
+        return (np.concatenate((rolled[whole], sequences)), np.concatenate((doc[whole], short)),
+                np.concatenate((whole, first)))
+
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        return self.hashes(*self.words)
 
 
 def _sequence_hash(words: np.ndarray) -> np.uint64:
