@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwatch.llm.byte_bpe import with_decoded_text, with_token_ids
+from dropwatch.llm.decontamination import benchmark_matches
 from dropwatch.llm.jaccard_join import similar_groups
 from dropwatch.llm.license_scan import scan_licenses
+from dropwatch.llm.quality_rules import quality_report
 from dropwatch.llm.repeated_passages import repeated_passages
+from dropwatch.llm.secret_scan import scan_secrets
 from dropwatch.llm.sharding import shuffled_shards
 from dropwatch.llm.token_counts import with_token_counts
+from dropwatch.llm.toxicity import train_toxicity, with_toxicity
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
@@ -64,3 +68,27 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices and texts in the documents."""
     return scan_licenses(_documents(spark, data_dir))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in the documents."""
+    return scan_secrets(_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line counts of every document, and whether it is good enough."""
+    return quality_report(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also reworded."""
+    return benchmark_matches(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document.  A fifth of the ids is held out from training."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = with_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -19,6 +19,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dropwatch.llm.text_scan import TextSlice, text_slices
 from dropwatch.operators.sizing import cut_lineage
@@ -136,13 +137,16 @@ def _telling_words(texts: DataFrame) -> pd.DataFrame:
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit a model on `text` and `toxic` (0 or 1) of `labelled`, on
     `TRAINING_TEXTS` rows at most, drawn by a hash of the text.  Rows without
-    text or label are left out.  Both labels must occur."""
+    text or label are left out.  Where no word tells the labels apart, every text
+    gets the share of toxic ones."""
     spark = labelled.sparkSession
     rows = cut_lineage(labelled.select("text", "toxic").where("text is not null and toxic is not null")
                        .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS))
     words = _telling_words(rows)
     if words.label.nunique() < 2:
-        raise ValueError("training needs words that mark toxic texts, and others")
+        share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+        odds = np.log(max(share, 1e-6) / max(1 - share, 1e-6))
+        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, np.zeros(3), float(odds))
     per_label = words.groupby("label").cumcount()
     chosen = list(words.word[per_label < LANDMARKS // 2])
     triples = triple_codes(chosen)
@@ -173,14 +177,17 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` (0 to 1, higher is more likely toxic) of every row
-    of `docs`.  Null and empty texts get the score of a text without words."""
+    """Add `score` (0 to 1, higher is more likely toxic) to every row of `docs`.
+    Null and empty texts get the score of a text without words.  Other columns
+    pass through; an older `score` column is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = docs.drop("score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)),
-                                                  pa.array(shared.value.scores(texts))], names=["doc_id", "score"])
+            for texts in text_slices(batch.column(batch.schema.get_field_index("text"))):
+                rows = batch.slice(texts.row, len(texts))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shared.value.scores(texts))],
+                                                 names=[*rows.schema.names, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
