@@ -36,32 +36,25 @@ def _with_cumulative(counts: DataFrame, by: tuple = (), ranges: int = RANGES) ->
     totals = b.groupBy(*by, "b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
     ordered = Window.partitionBy(*by).orderBy("b")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     whole = Window.partitionBy(*by)
     offsets = totals.select(
         *by, "b",
         F.sum("bp").over(whole).alias("pos_total"),
         F.sum("bn").over(whole).alias("neg_total"),
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("off_neg_below"),
-        F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("off_pos_below"),
-        F.coalesce(F.sum("bn").over(after), F.lit(0)).alias("off_neg_above"),
-        F.coalesce(F.sum("bp").over(after), F.lit(0)).alias("off_pos_above"))
+        F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("off_pos_below"))
     w = Window.partitionBy(*by, "b").orderBy("s")
     lower = w.rowsBetween(Window.unboundedPreceding, -1)
-    upper = w.rowsBetween(1, Window.unboundedFollowing)
     local = b.select(
         *by, "b", "s", "pos", "neg",
         F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("ln"),
-        F.coalesce(F.sum("pos").over(lower), F.lit(0)).alias("lp"),
-        F.coalesce(F.sum("neg").over(upper), F.lit(0)).alias("un"),
-        F.coalesce(F.sum("pos").over(upper), F.lit(0)).alias("up"))
+        F.coalesce(F.sum("pos").over(lower), F.lit(0)).alias("lp"))
     # `offsets` holds one row per group and score range.
+    neg_below, pos_below = F.col("ln") + F.col("off_neg_below"), F.col("lp") + F.col("off_pos_below")
     return local.join(F.broadcast(offsets), [*by, "b"]).select(
-        *by, "s", "pos", "neg",
-        (F.col("ln") + F.col("off_neg_below")).alias("neg_below"),
-        (F.col("lp") + F.col("off_pos_below")).alias("pos_below"),
-        (F.col("un") + F.col("off_neg_above")).alias("neg_above"),
-        (F.col("up") + F.col("off_pos_above")).alias("pos_above"),
+        *by, "s", "pos", "neg", neg_below.alias("neg_below"), pos_below.alias("pos_below"),
+        (F.col("neg_total") - neg_below - F.col("neg")).alias("neg_above"),
+        (F.col("pos_total") - pos_below - F.col("pos")).alias("pos_above"),
         "pos_total", "neg_total")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +27,29 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` so that later steps neither recompute nor re-plan it.
 
-    With a checkpoint folder configured (the shared `spark.checkpoint.dir`
-    of the cluster), the data is written there and survives executor loss.
-    Without one, the rows are persisted to memory and disk."""
+    The data goes to the shared `spark.checkpoint.dir` of the cluster and
+    survives executor loss.  A local-mode session without that setting gets a
+    new temporary folder.  Nothing stays cached, so a later query over the same
+    folder reads it anew."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        if not configured and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dropwatch-"))
+    return df.checkpoint(eager=True)
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` cached within a `with` block.  Spark finds cached rows by plan
+    and folder, so rows kept longer would hide files that arrive later.  A
+    table that an outer block holds stays until that one ends."""
+    mine = not df.storageLevel.useMemory
+    if mine:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        if mine:
+            df.unpersist()

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropwatch.operators.logistic import fit_logistic_groups, logistic_scores
 from dropwatch.operators.metrics import grouped_roc_auc
+from dropwatch.operators.sizing import cut_lineage, held
 from dropwatch.plans.pipeline import CoursePipeline
 
 
@@ -32,33 +32,33 @@ def backtest_checkpoints(pipeline: CoursePipeline, start: dt.date, end: dt.date,
     if not days:
         return spark.createDataFrame([], schema)
     # Read by the fits, the scoring and the counts: build it once.
-    features = pipeline.features.select("user_id", "day", *feats, p.target).persist(StorageLevel.MEMORY_AND_DISK)
+    with held(pipeline.features.select("user_id", "day", *feats, p.target)) as features:
+        return cut_lineage(_backtest(features, feats, p.target, days, C))
+
+
+def _backtest(features: DataFrame, feats: list[str], target: str, days: list[dt.date], C: float) -> DataFrame:
+    spark = features.sparkSession
     checkpoints = F.array(*[F.lit(d) for d in days])
     # Identical rows of a day carry the same loss terms: collapse them into
     # a multiplicity before expanding rows to the checkpoints they train.
     grouped = (features.where(F.col("day") < F.lit(days[-1]))
-               .groupBy("day", *feats, p.target).agg(F.count(F.lit(1)).alias("n"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .groupBy("day", *feats, target).agg(F.count(F.lit(1)).alias("n")))
     # Warm start: one pooled fit on all rows before the last checkpoint puts
     # every checkpoint's Newton iteration close to its optimum.
-    pooled = fit_logistic_groups(grouped.withColumn("_all", F.lit(0)), feats, p.target, "_all", C=C,
-                                 weight="n", tol=1e-4)
-    start = None
-    if pooled:
-        w0, b0, _ = pooled[0]
-        start = [*w0, b0]
-    train = (grouped.withColumn("checkpoint", F.explode(F.filter(checkpoints, lambda c: c > F.col("day"))))
-             .drop("day").persist(StorageLevel.MEMORY_AND_DISK))
-    fits = fit_logistic_groups(train, feats, p.target, "checkpoint", C=C, weight="n", start=start)
-    train.unpersist()
-    grouped.unpersist()
+    with held(grouped):
+        pooled = fit_logistic_groups(grouped.withColumn("_all", F.lit(0)), feats, target, "_all", C=C,
+                                     weight="n", tol=1e-4)
+        start = [*pooled[0][0], pooled[0][1]] if pooled and pooled[0][0] is not None else None
+        # The expanded rows are made anew in every step; only the grouped ones are kept.
+        train = grouped.withColumn("checkpoint", F.explode(F.filter(checkpoints, lambda c: c > F.col("day")))).drop("day")
+        fits = fit_logistic_groups(train, feats, target, "checkpoint", C=C, weight="n", start=start)
     test = features.where(F.col("day").isin(days)).withColumn("checkpoint", F.col("day"))
     scored = logistic_scores(test, fits, feats, "checkpoint") if fits else test.withColumn("pred_proba", F.lit(None))
-    auc = grouped_roc_auc(scored, ["checkpoint"], "pred_proba", p.target)
+    auc = grouped_roc_auc(scored, ["checkpoint"], "pred_proba", target)
     counts = spark.createDataFrame([(d, int(fits[d][2]) if d in fits else 0) for d in days],
                                    "checkpoint date, train_rows bigint")
     tests = test.groupBy("checkpoint").agg(F.count(F.lit(1)).cast("bigint").alias("test_rows"),
-                                           F.sum(p.target).cast("bigint").alias("positives"))
+                                           F.sum(target).cast("bigint").alias("positives"))
     out = counts.join(tests, "checkpoint", "left").join(auc.select("checkpoint", "roc_auc"), "checkpoint", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("checkpoint", "train_rows", F.coalesce("test_rows", zero).alias("test_rows"),

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import dataclasses
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropwatch.params import DEFAULT_FEATURES, DEFAULT_TARGET, SUPPORTED_MODELS, CourseParams
+from dropwatch.operators.sizing import held
 from dropwatch.plans import training
 from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources import VersionedTable
@@ -103,7 +104,6 @@ def run_config_batch(spark: SparkSession, tables: CourseTables, run_configs: Dat
         start = row["first_course_day"]
         if start not in bases:
             base = CoursePipeline(tables, CourseParams(first_course_day=start))
-            base.features.persist(StorageLevel.MEMORY_AND_DISK)
             bases[start] = base
 
     def one(row) -> None:
@@ -124,7 +124,10 @@ def run_config_batch(spark: SparkSession, tables: CourseTables, run_configs: Dat
 
     todo = [r for r in accepted if f"config-{r['config_id']}" not in done]
     # Independent fits run as concurrent Spark jobs from driver threads.
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ExitStack() as stack:
+        for base in bases.values():
+            stack.enter_context(held(base.features))
+        pool = stack.enter_context(ThreadPoolExecutor(max_workers=parallelism))
         for f in [pool.submit(one, r) for r in todo]:
             f.result()
     if not results.exists():

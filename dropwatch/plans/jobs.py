@@ -338,7 +338,8 @@ def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.pending_evaluations(latest_submissions(spark, data_dir))
+    needed = ["submission_id", "user_id", "step_id", "submission_time", "status", "exported_at"]
+    return audits.pending_evaluations(audits.latest_versions(read_raw_submissions(spark, data_dir).select(*needed)))
 
 
 def duplicate_submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:

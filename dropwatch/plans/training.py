@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 
 from dropwatch.operators import metrics, models
 from dropwatch.operators.features import SplitError, require_observed_day
+from dropwatch.operators.sizing import cut_lineage, held
 from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources import VersionedTable
 
@@ -40,10 +40,9 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def _split(pipeline: CoursePipeline) -> tuple[DataFrame, DataFrame]:
+def _split(pipeline: CoursePipeline, feats: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = pipeline.params
     require_observed_day(pipeline.calendar, p.checkpoint)
-    feats = pipeline.features.persist(StorageLevel.MEMORY_AND_DISK)
     test = feats.where(F.col("day") == F.lit(p.checkpoint))
     if test.limit(1).count() == 0:
         raise SplitError(f"no feature rows on the checkpoint {p.checkpoint.isoformat()}")
@@ -61,10 +60,10 @@ def fit_and_score(pipeline: CoursePipeline, model_name: str | None = None,
     models.check_model_name(name)
     params = p.model_params if model_params is None else model_params
     models.translate_params(name, params)
-    train, test = _split(pipeline)
-    model = models.fit_churn_model(train, list(p.features), p.target, name, params)
-    scored = models.score_rows(model, test, list(p.features), ["user_id", p.target])
-    return model, scored
+    with held(pipeline.features) as feats:
+        train, test = _split(pipeline, feats)
+        model = models.fit_churn_model(train, list(p.features), p.target, name, params)
+        return model, cut_lineage(models.score_rows(model, test, list(p.features), ["user_id", p.target]))
 
 
 def train_and_evaluate(pipeline: CoursePipeline, model_name: str | None = None,
@@ -119,7 +118,6 @@ def model_comparison(pipeline: CoursePipeline, model_params: dict | None = None)
     """The five metrics of each supported model family on one split."""
     spark = pipeline.tables.submissions.sparkSession
     seed = {"random_state": 2023} if model_params is None else model_params
-    pipeline.features.persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(name: str) -> tuple:
         _, m = train_and_evaluate(pipeline, name, seed)
@@ -127,7 +125,7 @@ def model_comparison(pipeline: CoursePipeline, model_params: dict | None = None)
 
     # The three fits are independent Spark jobs; submitting them from
     # separate driver threads lets their small stages share the executors.
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with held(pipeline.features), ThreadPoolExecutor(max_workers=3) as pool:
         rows = list(pool.map(one, ("CatBoost", "LogisticRegression", "RandomForest")))
     schema = T.StructType([T.StructField("model_name", T.StringType(), False),
                            *[f for f in RUN_LOG_SCHEMA.fields if f.name in METRIC_COLUMNS]])

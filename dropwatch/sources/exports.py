@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,11 +182,21 @@ def load_course_tables(spark: SparkSession, data_dir: str) -> CourseTables:
         submissions=read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS),
         course_structure=read_export(spark, table_path(data_dir, "course_structure"), COURSE_STRUCTURE),
         course_staff=read_export(spark, table_path(data_dir, "course_staff"), COURSE_STAFF),
-        gradebook=read_export(spark, table_path(data_dir, "gradebook"), GRADEBOOK),
-        run_configs=read_export(spark, table_path(data_dir, "run_configs"), RUN_CONFIGS),
+        gradebook=_read_if_there(spark, table_path(data_dir, "gradebook"), GRADEBOOK),
+        run_configs=_read_if_there(spark, table_path(data_dir, "run_configs"), RUN_CONFIGS),
     )
 
 
+def _read_if_there(spark: SparkSession, path: str, columns) -> DataFrame | None:
+    """A table that not every job needs, or None where the course has none."""
+    try:
+        return read_export(spark, path, columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine export columns of the submissions, typed."""
     return read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS_FULL)

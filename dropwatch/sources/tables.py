@@ -55,7 +55,9 @@ class VersionedTable:
     def _commits(self) -> list:
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commit_path}/*").collect()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: (r.committed_at, r.seq, r.version))
 
