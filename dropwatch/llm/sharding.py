@@ -20,14 +20,14 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     from 0) and `slot` (long), its place in the shard's random order.  Slots
     are gapless and shard sizes differ by one row at most.
 
-    The same seed and table give the same order.  Rows are scattered by
-    `doc_id`; rows without one are spread by their place in the input, so no
-    bucket fills up with them.  Null texts count as empty.  Older `shard` and
+    The same seed and table give the same order, also when a lost task runs
+    again.  Rows are scattered by `doc_id`, or by their text where that is null,
+    so copies of a row share a bucket and must fit in memory.  Null texts count as empty.  Older `shard` and
     `slot` columns are replaced."""
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = math.ceil(total / bucket_bytes) or 1
-    key = F.coalesce("doc_id", F.monotonically_increasing_id())
+    key = F.coalesce("doc_id", F.xxhash64("text"))
     draw = F.xxhash64(F.lit(seed), key, F.col("doc_id").isNull())
     bucket = F.pmod(draw, F.lit(buckets))
 
