@@ -14,7 +14,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -122,8 +122,9 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[list[int]]:
 
 
 class Encoder:
-    """Encodes batches of texts and remembers the chunks it has seen.  A chunk
-    is a run of white space with the word after it: no piece ends in both."""
+    """Encodes batches of texts and remembers the chunks and pieces it has seen.
+    A chunk is a run of white space with the word after it: no piece ends in
+    both.  A piece on its own is split no further, so both share one table."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -145,14 +146,17 @@ class Encoder:
         split = [self._chunks(text) for text in texts]
         new = list(set(chain.from_iterable(split)) - known.keys())
         pieces = [[] if chunk in added else _PIECES.findall(chunk) for chunk in new]
-        ids = iter(merge_pieces(list(chain.from_iterable(pieces)), self.vocabulary))
+        fresh = list(set(chain.from_iterable(pieces)) - known.keys())
+        for piece, ids in zip(fresh, merge_pieces(fresh, self.vocabulary)):
+            known[piece] = array("i", ids).tobytes()
         for chunk, parts in zip(new, pieces):
-            own = [added[chunk]] if chunk in added else chain.from_iterable(islice(ids, len(parts)))
-            known[chunk] = array("i", own).tobytes()
+            if len(parts) != 1:  # a single piece is the chunk itself
+                known[chunk] = (array("i", [added[chunk]]).tobytes() if chunk in added
+                                else b"".join(map(known.__getitem__, parts)))
         packed = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
-        for chunk in new:
-            if len(chunk) > CACHED_LENGTH:
-                del known[chunk]
+        for part in chain(new, fresh):
+            if len(part) > CACHED_LENGTH:
+                known.pop(part, None)
         return packed
 
 
@@ -192,7 +196,8 @@ def with_decoded_text(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("token_ids"))
             texts = [None if not x.is_valid else
-                     b"".join(map(table.__getitem__, x.values.to_pylist())).decode("utf-8", "replace") for x in ids]
+                     b"".join(map(table.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))
+                     .decode("utf-8", "replace") for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "decoded"])
 
