@@ -24,9 +24,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from dropwatch.llm.text_scan import text_slices
 
-CACHED_CHUNKS = 800_000  # per Python worker, about 170 MB
+CACHED_CHUNKS = 250_000  # per Python worker, about 50 MB
 CACHED_LENGTH = 48
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+DECODED_ROWS = 500
 _ID_BITS = 24
 _ID = (1 << _ID_BITS) - 1
 _GONE = -2
@@ -72,9 +73,10 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """Token ids of each piece.  All pieces lie in one list of symbols, with
-    -1 between them, so that a pair's occurrences span the whole batch."""
+def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """Token ids of each piece as packed 32-bit integers.  All pieces lie in one
+    list of symbols, with -1 between them, so that a pair's occurrences span
+    the whole batch."""
     byte_ids, merges = vocabulary.byte_ids, vocabulary.merges
     symbols = [-1]
     for piece in pieces:
@@ -111,14 +113,11 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[list[int]]:
                     else:
                         index[near] = [at]
                         heapq.heappush(active, (*merges[near], near))
-    out, ids = [], []
-    for symbol in symbols[1:]:
-        if symbol >= 0:
-            ids.append(symbol)
-        elif symbol == -1:
-            out.append(ids)
-            ids = []
-    return out
+    ids = np.array(symbols[1:], dtype=np.int32)
+    ids = ids[ids != _GONE]
+    ends = np.flatnonzero(ids == -1) * 4
+    packed = ids.tobytes()
+    return [packed[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]
 
 
 class Encoder:
@@ -147,8 +146,7 @@ class Encoder:
         new = list(set(chain.from_iterable(split)) - known.keys())
         pieces = [[] if chunk in added else _PIECES.findall(chunk) for chunk in new]
         fresh = list(set(chain.from_iterable(pieces)) - known.keys())
-        for piece, ids in zip(fresh, merge_pieces(fresh, self.vocabulary)):
-            known[piece] = array("i", ids).tobytes()
+        known.update(zip(fresh, merge_pieces(fresh, self.vocabulary)))
         for chunk, parts in zip(new, pieces):
             if len(parts) != 1:  # a single piece is the chunk itself
                 known[chunk] = (array("i", [added[chunk]]).tobytes() if chunk in added
@@ -189,11 +187,11 @@ def with_decoded_text(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, special tokens included.  Bytes
     that are not UTF-8 become U+FFFD, ids outside the vocabulary are left out
     and null arrays give null.  An older `decoded` column is replaced."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path))
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path).token_bytes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = defaultdict(bytes, vocabulary.value.token_bytes)
-        for batch in batches:
+        table = defaultdict(bytes, token_bytes.value)
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
             ids = batch.column(batch.schema.get_field_index("token_ids"))
             texts = [None if not x.is_valid else
                      b"".join(map(table.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))
