@@ -24,12 +24,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from dropwatch.llm.text_scan import text_slices
 
-CACHED_CHUNKS = 250_000  # per Python worker, about 50 MB
+CACHED_CHUNKS = 750_000  # per Python worker, about 150 MB
 CACHED_LENGTH = 48
 SLICE_BYTES = 2 << 20
 DECODED_ROWS = 500
 _ID_BITS = 24
-_ID = (1 << _ID_BITS) - 1
+_BREAK = b"\xff"  # between pieces; UTF-8 never has this byte
 _GONE = -2
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
@@ -41,8 +41,9 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White
 class Vocabulary:
     """A byte-level BPE tokenizer read from its JSON file."""
 
-    byte_ids: tuple[int, ...]                        # id of each single byte
-    merges: dict[int, tuple[int, int]]               # left and right id in one number -> (rank, merged id)
+    byte_ids: np.ndarray                             # id of each single byte
+    ranks: dict[int, int]                            # left and right id in one number -> rank of their merge
+    merges: list[tuple[int, int, int]]               # left, right and merged id of each rank
     token_bytes: dict[int, bytes]
     added: dict[str, int]                            # strings that are one token wherever they occur
 
@@ -58,11 +59,14 @@ class Vocabulary:
         letters = _byte_letters()
         value = {c: b for b, c in enumerate(letters)}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        merges = {ids[a] << _ID_BITS | ids[b]: (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        ranks = {a << _ID_BITS | b: rank for rank, (a, b, _) in enumerate(merges)}
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         token_bytes = {i: bytes(value[c] for c in token) for token, i in ids.items()}
         token_bytes |= {i: text.encode() for text, i in added.items()}
-        return cls(tuple(ids[c] for c in letters), merges, token_bytes, added)
+        byte_ids = np.array([ids[c] for c in letters])
+        byte_ids[_BREAK[0]] = -1
+        return cls(byte_ids, ranks, merges, token_bytes, added)
 
 
 def _byte_letters() -> list[str]:
@@ -77,28 +81,20 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
     """Token ids of each piece as packed 32-bit integers.  All pieces lie in one
     list of symbols, with -1 between them, so that a pair's occurrences span
     the whole batch."""
-    byte_ids, merges = vocabulary.byte_ids, vocabulary.merges
-    symbols = [-1]
-    for piece in pieces:
-        symbols += [byte_ids[b] for b in piece.encode()]
-        symbols.append(-1)
+    ranks, merges = vocabulary.ranks, vocabulary.merges
+    ids = vocabulary.byte_ids[np.frombuffer(_BREAK.join([b"", *(p.encode() for p in pieces), b""]), dtype=np.uint8)]
+    symbols = ids.tolist()
     after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    index: dict[int, list[int]] = {}
-    for i in range(len(symbols) - 1):
-        pair = symbols[i] << _ID_BITS | symbols[i + 1]
-        if pair in merges:
-            if pair in index:
-                index[pair].append(i)
-            else:
-                index[pair] = [i]
-    active = [(*merges[pair], pair) for pair in index]
+    index = _first_places(ids, ranks)
+    active = list(index)
     heapq.heapify(active)
     while active:
-        _, merged, pair = heapq.heappop(active)
-        left, right = pair >> _ID_BITS, pair & _ID
-        places = index.pop(pair)
+        rank = heapq.heappop(active)
+        left, right, merged = merges[rank]
+        places = index.pop(rank)
         if left == right:
             places.sort()  # in a run of equal symbols the leftmost pair goes first
+        to_left, to_right = merged, merged << _ID_BITS
         for i in places:
             j = after[i]
             if symbols[i] != left or symbols[j] != right:
@@ -106,13 +102,20 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
             k, h = after[j], before[i]
             symbols[i], symbols[j] = merged, _GONE
             after[i], before[k] = k, i
-            for at, near in ((h, symbols[h] << _ID_BITS | merged), (i, merged << _ID_BITS | symbols[k])):
-                if near in merges:
-                    if near in index:
-                        index[near].append(at)
-                    else:
-                        index[near] = [at]
-                        heapq.heappush(active, (*merges[near], near))
+            near = ranks.get(symbols[h] << _ID_BITS | to_left)
+            if near is not None:
+                if near in index:
+                    index[near].append(h)
+                else:
+                    index[near] = [h]
+                    heapq.heappush(active, near)
+            near = ranks.get(to_right | symbols[k])
+            if near is not None:
+                if near in index:
+                    index[near].append(i)
+                else:
+                    index[near] = [i]
+                    heapq.heappush(active, near)
     ids = np.array(symbols[1:], dtype=np.int32)
     ids = ids[ids != _GONE]
     ends = np.flatnonzero(ids == -1) * 4
@@ -120,6 +123,15 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
     return [packed[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]
 
 
+def _first_places(ids: np.ndarray, ranks: dict[int, int]) -> dict[int, list[int]]:
+    """Places of every mergeable pair of neighbouring bytes, by rank."""
+    pairs = ids[:-1] << _ID_BITS | ids[1:]
+    order = np.argsort(pairs, kind="stable")
+    first = np.flatnonzero(np.diff(pairs[order], prepend=pairs.min(initial=0) - 1))
+    found = ((ranks.get(pair), places) for pair, places in zip(pairs[order[first]].tolist(), np.split(order, first[1:])))
+    return {rank: places.tolist() for rank, places in found if rank is not None}
+
+
 class Encoder:
     """Encodes batches of texts and remembers the chunks and pieces it has seen.
     A chunk is a run of white space with the word after it: no piece ends in
@@ -159,6 +171,8 @@ class Encoder:
 
 
 _encoders: dict[str, Encoder] = {}  # a worker serves many tasks
+_TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", StringType())
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -167,43 +181,50 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, text: str = "text") ->
     text become their own token.  Null and empty texts give an empty array.
     Other columns pass through; an older `token_ids` column is replaced."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(tokenizer_path, Encoder(vocabulary.value))
-        for batch in batches:
-            for part in _parts(batch, text):
-                texts = [t.as_py() or "" for t in part.column(part.schema.get_field_index(text))]
-                packed = encoder.encode(texts)
-                ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                               pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "token_ids"])
-
     kept = docs.drop("token_ids")
-    return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+    return kept.mapInArrow(lambda batches: _encoded(batches, tokenizer_path, vocabulary.value, text),
+                           StructType([*kept.schema.fields, _TOKEN_IDS]))
 
 
 def with_decoded_text(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, special tokens included.  Bytes
     that are not UTF-8 become U+FFFD, ids outside the vocabulary are left out
     and null arrays give null.  An older `decoded` column is replaced."""
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path).token_bytes)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = defaultdict(bytes, token_bytes.value)
-        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
-            ids = batch.column(batch.schema.get_field_index("token_ids"))
-            texts = [None if not x.is_valid else
-                     b"".join(map(table.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))
-                     .decode("utf-8", "replace") for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, "decoded"])
-
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path))
     kept = encoded.drop("decoded")
-    return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
+    return kept.mapInArrow(lambda batches: _decoded(batches, vocabulary.value),
+                           StructType([*kept.schema.fields, _DECODED]))
 
 
-def _parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds a bounded number of bytes of text."""
-    for texts in text_slices(batch.column(batch.schema.get_field_index(text)), SLICE_BYTES):
-        yield batch.slice(texts.row, len(texts))
+def with_round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add `token_ids` and `decoded`, as the two functions above do one after
+    the other, in one pass: half as many Python workers share an executor."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_path))
+    kept = docs.drop("token_ids", "decoded")
+    return kept.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, tokenizer_path, vocabulary.value, text), vocabulary.value),
+        StructType([*kept.schema.fields, _TOKEN_IDS, _DECODED]))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], path: str, vocabulary: Vocabulary, text: str) -> Iterator[pa.RecordBatch]:
+    if path not in _encoders:
+        _encoders[path] = Encoder(vocabulary)
+    for batch in batches:
+        for texts in text_slices(batch.column(batch.schema.get_field_index(text)), SLICE_BYTES):
+            part = batch.slice(texts.row, len(texts))
+            packed = _encoders[path].encode([t.as_py() or "" for t in part.column(part.schema.get_field_index(text))])
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                           pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    table = defaultdict(bytes, vocabulary.token_bytes)
+    for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
+        ids = batch.column(batch.schema.get_field_index("token_ids"))
+        texts = [None if not x.is_valid else
+                 b"".join(map(table.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))
+                 .decode("utf-8", "replace") for x in ids]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                         names=[*batch.schema.names, "decoded"])

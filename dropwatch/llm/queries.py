@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.llm.byte_bpe import with_decoded_text, with_token_ids
+from dropwatch.llm.byte_bpe import with_round_trip
 from dropwatch.llm.decontamination import benchmark_matches
 from dropwatch.llm.jaccard_join import similar_groups
 from dropwatch.llm.license_scan import scan_licenses
@@ -40,9 +40,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    encoded = with_token_ids(_documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
-    return with_decoded_text(encoded, path).select(
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return with_round_trip(docs, tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

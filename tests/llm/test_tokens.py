@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from dropwatch.llm.byte_bpe import Encoder, Vocabulary, with_decoded_text, with_token_ids
+from dropwatch.llm.byte_bpe import Encoder, Vocabulary, with_decoded_text, with_round_trip, with_token_ids
 from dropwatch.llm.token_counts import _Lengths, count_tokens, read_pieces, with_token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -51,6 +51,8 @@ def test_document_columns(documents):
     out = with_decoded_text(with_token_ids(docs, path), path).collect()
     assert sorted((r.text or "", r.decoded) for r in out) == sorted((t or "", t or "") for _, t in rows)
     assert {len(r.token_ids) for r in out if not r.text} == {0}
+    assert sorted(map(str, with_round_trip(docs, path).select(*out[0].asDict()).collect())) == sorted(map(str, out))
+    assert with_round_trip(docs.where("false"), path).count() == 0
     odd = with_token_ids(docs, path).selectExpr("doc_id", "case doc_id when 1 then null else array(447, 999999) end "
                                                           "token_ids")
     assert {r.doc_id: r.decoded for r in with_decoded_text(odd, path).collect()} == {
