@@ -141,7 +141,8 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     gets the share of toxic ones."""
     spark = labelled.sparkSession
     rows = cut_lineage(labelled.select("text", "toxic").where("text is not null and toxic is not null")
-                       .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS))
+                       .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS)
+                       .repartition(spark.sparkContext.defaultParallelism))  # a limit ends in one partition
     words = _telling_words(rows)
     if words.label.nunique() < 2:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
