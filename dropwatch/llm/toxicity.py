@@ -155,10 +155,12 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     kept = values > 1e-4 * values[-1]
     basis = (vectors[:, kept] / np.sqrt(values[kept])).T @ landmarks
-    parts = [kernel_features(list(words.word[a:a + 500]), triples) @ basis.T for a in range(0, len(words), 500)]
-    features = pd.DataFrame({"label": words.label.astype(float), "x": np.concatenate(parts).astype(float).tolist()})
-    machine = LinearSVC(featuresCol="v", maxIter=60, regParam=1e-4, standardization=False).fit(
-        spark.createDataFrame(features).withColumn("v", array_to_vector("x")).coalesce(4).cache())
+    x = np.concatenate([kernel_features(list(words.word[a:a + 500]), triples) @ basis.T for a in range(0, len(words), 500)])
+    rows_of_x = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.astype(float).ravel())
+    examples = spark.createDataFrame(pa.table({"label": words.label.astype(float), "x": rows_of_x})
+                                     ).withColumn("v", array_to_vector("x")).coalesce(4).cache()
+    machine = LinearSVC(featuresCol="v", maxIter=60, regParam=1e-4, standardization=False).fit(examples)
+    examples.unpersist()
     weights = np.zeros(1 << 18, dtype=np.float32)
     weights[triples] = machine.coefficients.toArray() @ basis
     model = ToxicityModel(weights, machine.intercept, np.zeros(3), 0.0)
