@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs (all JVM-side, codegen friendly)."""
 
 from dropwatch.functions.columns import (
+    day_start,
     epoch_seconds,
     round2,
     safe_ratio,
@@ -12,6 +13,7 @@ from dropwatch.functions.columns import (
 )
 
 __all__ = [
+    "day_start",
     "epoch_seconds",
     "round2",
     "safe_ratio",

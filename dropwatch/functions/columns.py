@@ -6,6 +6,8 @@ so they stay inside whole-stage codegen and never start a Python worker.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def utc_day(epoch: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def day_start(day: dt.date) -> float:
+    """Epoch seconds at which a UTC date begins.  A plain number next to a
+    plain column lets the Parquet reader skip row groups."""
+    return float((day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY)
+
+
 def utc_hour(epoch: str | Column) -> Column:
     """Hour of day (0 to 23) of epoch seconds in UTC, whatever the session
     time zone."""

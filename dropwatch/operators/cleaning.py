@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwatch.functions import solves, utc_day
+from dropwatch.functions import day_start, solves, utc_day
 from dropwatch.operators.sizing import small_side
 
 CLEAN_COLUMNS = ["submission_id", "step_id", "user_id", "day", "status", "score", "step_cost"]
@@ -47,7 +47,7 @@ def clean_submissions(submissions: DataFrame, course_structure: DataFrame, cours
     joined = (submissions
               .select("submission_id", "step_id", "user_id", "submission_time", "status", "score")
               .where(F.col("step_id").isNotNull())
-              .where(utc_day("submission_time") >= F.lit(first_course_day))
+              .where(F.col("submission_time") >= day_start(first_course_day))
               .join(steps, "step_id", "inner"))
     out = exclude_users(joined, staff_ids(course_staff))
     return out.select(
@@ -72,7 +72,7 @@ def kept_attempts(submissions: DataFrame, course_structure: DataFrame, course_st
     rows = (submissions
             .select("submission_id", "step_id", "user_id", "submission_time", "status", "score")
             .where(F.col("step_id").isNotNull() & F.col("user_id").isNotNull())
-            .where(utc_day("submission_time") >= F.lit(first_course_day))
+            .where(F.col("submission_time") >= day_start(first_course_day))
             .join(small_side(listings), "step_id", "inner"))
     rows = exclude_users(rows, staff_ids(course_staff))
     # A row solves when status is exactly 'correct' and score * cost == cost

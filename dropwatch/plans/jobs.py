@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dropwatch.operators import activity, analytics, audits, features, metrics, models, report
 from dropwatch.params import CourseParams
 from dropwatch.plans import backtest, configs, training
-from dropwatch.plans.pipeline import CoursePipeline, write_features
+from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources import VersionedTable
 from dropwatch.streaming.latest import merge_latest
 from dropwatch.sources.exports import (COURSE_STRUCTURE, GRADEBOOK, SUBMISSIONS, read_export,
@@ -52,16 +52,25 @@ def output_root(spark: SparkSession) -> str:
 
 # ---- inputs ---------------------------------------------------------------
 
-def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS)
+def _written(df: DataFrame, name: str, output_path: str | None) -> DataFrame:
+    """Replace the table at `output_path` whole and return what it holds now.
+    A run that stops before the end leaves the earlier table as it was."""
+    table = VersionedTable(df.sparkSession, output_path or f"{output_root(df.sparkSession)}/{name}")
+    table.replace(df)
+    return table.read()
 
 
-def ingest_course_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, table_path(data_dir, "course_structure"), COURSE_STRUCTURE)
+def ingest_submissions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    return _written(read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS), "submissions", output_path)
 
 
-def ingest_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, table_path(data_dir, "gradebook"), GRADEBOOK)
+def ingest_course_structure(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    return _written(read_export(spark, table_path(data_dir, "course_structure"), COURSE_STRUCTURE),
+                    "course_structure", output_path)
+
+
+def ingest_gradebook(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    return _written(read_export(spark, table_path(data_dir, "gradebook"), GRADEBOOK), "gradebook", output_path)
 
 
 # ---- the feature job ------------------------------------------------------
@@ -98,14 +107,10 @@ def window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipe(spark, data_dir).window_sums
 
 
-def build_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).features
-
-
-def build_and_write_features(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Build the features and replace the table at `output_path` whole."""
-    write_features(build_churn_features(spark, data_dir), output_path)
-    return VersionedTable(spark, output_path).read()
+def build_churn_features(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                         params: CourseParams = PARAMS, fmt: str = "parquet") -> DataFrame:
+    """Build the features, replace the table at `output_path` and return it."""
+    return _written(CoursePipeline.from_dir(spark, data_dir, params, fmt).features, "features", output_path)
 
 
 def churn_features_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,10 +200,16 @@ def backtest_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_checkpoints(_pipe(spark, data_dir), *BACKTEST_RANGE)
 
 
-def at_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _pipe(spark, data_dir)
+def at_risk_report(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                   params: CourseParams = PARAMS, fmt: str = "parquet") -> DataFrame:
+    """Build the at-risk report, replace the table at `output_path` in rank
+    order and return it."""
+    p = CoursePipeline.from_dir(spark, data_dir, params, fmt)
     preds = training.predict_churn(p)
-    return report.risk_report(p.tables.gradebook, preds, p.tables.course_staff, p.params.certificate_threshold)
+    path = output_path or f"{output_root(spark)}/at_risk_report"
+    report.write_report(report.risk_report(p.tables.gradebook, preds, p.tables.course_staff,
+                                           p.params.certificate_threshold), path)
+    return VersionedTable(spark, path).read()
 
 
 def validate_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,12 +388,4 @@ def write_typed_export(spark: SparkSession, data_dir: str, table: str, output_pa
     at `output_path`; returns the written table."""
     readers = {"submissions": ingest_submissions, "course_structure": ingest_course_structure,
                "gradebook": ingest_gradebook}
-    VersionedTable(spark, output_path).replace(readers[table](spark, data_dir))
-    return VersionedTable(spark, output_path).read()
-
-
-def write_at_risk_report(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Build the at-risk report and replace the table at `output_path`, in
-    rank order; returns the written table."""
-    report.write_report(at_risk_report(spark, data_dir), output_path)
-    return VersionedTable(spark, output_path).read()
+    return readers[table](spark, data_dir, output_path)

@@ -33,8 +33,9 @@ class CoursePipeline:
         self.params = params or CourseParams()
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str, params: CourseParams | None = None) -> "CoursePipeline":
-        return cls(load_course_tables(spark, data_dir), params)
+    def from_dir(cls, spark: SparkSession, data_dir: str, params: CourseParams | None = None,
+                 fmt: str = "parquet") -> "CoursePipeline":
+        return cls(load_course_tables(spark, data_dir, fmt), params)
 
     def with_params(self, **changes) -> "CoursePipeline":
         """A pipeline with changed parameters.  When the changes only concern

@@ -172,25 +172,26 @@ class CourseTables:
     run_configs: DataFrame | None = None
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def load_course_tables(spark: SparkSession, data_dir: str) -> CourseTables:
-    """Read the course exports stored as `<name>.parquet` under `data_dir`."""
+def load_course_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> CourseTables:
+    """Read the course exports stored as `<name>.parquet` or `<name>.csv`
+    under `data_dir`.  Run configs hold lists, so they come as Parquet only."""
     return CourseTables(
-        submissions=read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS),
-        course_structure=read_export(spark, table_path(data_dir, "course_structure"), COURSE_STRUCTURE),
-        course_staff=read_export(spark, table_path(data_dir, "course_staff"), COURSE_STAFF),
-        gradebook=_read_if_there(spark, table_path(data_dir, "gradebook"), GRADEBOOK),
+        submissions=read_export(spark, table_path(data_dir, "submissions", fmt), SUBMISSIONS, fmt),
+        course_structure=read_export(spark, table_path(data_dir, "course_structure", fmt), COURSE_STRUCTURE, fmt),
+        course_staff=read_export(spark, table_path(data_dir, "course_staff", fmt), COURSE_STAFF, fmt),
+        gradebook=_read_if_there(spark, table_path(data_dir, "gradebook", fmt), GRADEBOOK, fmt),
         run_configs=_read_if_there(spark, table_path(data_dir, "run_configs"), RUN_CONFIGS),
     )
 
 
-def _read_if_there(spark: SparkSession, path: str, columns) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, path: str, columns: ExportSchema, fmt: str = "parquet") -> DataFrame | None:
     """A table that not every job needs, or None where the course has none."""
     try:
-        return read_export(spark, path, columns)
+        return read_export(spark, path, columns, fmt)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise

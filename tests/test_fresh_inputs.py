@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dropwatch.operators.logistic import fit_logistic_groups, logistic_scores
 from dropwatch.operators.metrics import grouped_roc_auc
+from dropwatch.params import CourseParams
 from dropwatch.plans import jobs
+from dropwatch.sources import VersionedTable
 
 
 def test_features_see_exports_that_arrive_after_training(spark, sf001, scratch_dir):
@@ -25,6 +27,33 @@ def test_features_see_exports_that_arrive_after_training(spark, sf001, scratch_d
     assert after == jobs.build_churn_features(spark, sf001).count() > before
 
 
+def test_features_from_csv_exports_with_own_parameters(spark, sf001, scratch_dir):
+    for name in ("submissions", "course_structure", "course_staff"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.option("header", True).option("escape", '"').csv(
+            f"{scratch_dir}/{name}.csv")
+    late = CourseParams(first_course_day=dt.date(2025, 11, 1))
+    from_csv = jobs.build_churn_features(spark, scratch_dir, params=late, fmt="csv")
+    from_parquet = jobs.build_churn_features(spark, sf001, params=late)
+    assert from_csv.count() == from_parquet.count() > 0
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_csv.agg(F.min("day")).first()[0] >= late.first_course_day
+
+
+def test_a_stopped_write_leaves_the_earlier_table(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/gradebook"
+    rows = jobs.ingest_gradebook(spark, sf001, path).count()
+    table = VersionedTable(spark, path)
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(table.read().withColumn("total", F.raise_error(F.lit("stopped")).cast("double")))
+    assert table.read().count() == rows
+    assert jobs.ingest_gradebook(spark, sf001, path).count() == rows
+
+
+def test_course_start_reaches_the_scan(spark, sf001):
+    plan = jobs.clean_submissions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(submission_time" in plan
+
+
 def test_checkpoint_with_one_label_has_no_model(spark):
     days = [dt.date(2025, 10, 1), dt.date(2025, 10, 2)]
     rows = spark.createDataFrame([(days[0], float(x), 0) for x in range(5)]

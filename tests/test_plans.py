@@ -8,6 +8,7 @@ import os
 import re
 
 from dropwatch.plans import jobs
+from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources import VersionedTable
 
 
@@ -21,7 +22,7 @@ def test_feature_plan_shape(spark, sf001):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(jobs.build_churn_features(spark, sf001))
+        plan = _plan(CoursePipeline.from_dir(spark, sf001).features)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
