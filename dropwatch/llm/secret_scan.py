@@ -23,8 +23,10 @@ MASK = "[SECRET]"
 FEATURES = ["length", "changes", "common", "sample_path", "named", "assigned"]
 
 _RUN = "[A-Za-z0-9+/_-]"
-# Sixteen characters or more, with a digit or two capitals among them.
-_CANDIDATE = f"(?=[A-Za-z+/_-]*(?:[0-9]|[A-Z]{_RUN}*[A-Z])){_RUN}{{16,}}"
+# A whole run of sixteen characters or more, with a digit or two capitals among them.
+_CANDIDATE = f"(?<!{_RUN})(?=[A-Za-z+/_-]*(?:[0-9]|[A-Z]{_RUN}*[A-Z])){_RUN}{{16,}}"
+# What lies between a candidate and the one before it, and the candidate.
+_LEAD_AND_CANDIDATE = f"(?s)\\G(.*?)({_CANDIDATE})"
 _NAMES = "(?i)(passw|pwd|secret|token|api|key|auth|credential)"
 # Key formats with a fixed prefix: AWS, GitHub, Slack, Google.
 _KEY_FORMATS = "^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
@@ -48,9 +50,12 @@ def secret_candidates(docs: DataFrame, dictionary: list[str], path: str = "sourc
     zipped = F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"),
                           F.concat(F.array(F.lit(""), F.lit("")), "words").alias("earlier"))
     found = words.select("doc_id", "path", F.explode(F.filter(zipped, lambda w: w["word"].rlike(_CANDIDATE))).alias("w"))
-    value = F.regexp_extract("w.word", f"({_CANDIDATE})", 1)
-    found = found.select("doc_id", "path", value.alias("value"), F.concat_ws(" ", "w.earlier", "w.before").alias("before"),
-                         F.regexp_extract("w.word", f"^(.*?){_CANDIDATE}", 1).alias("lead"))
+    part = lambda group: F.regexp_extract_all("w.word", F.lit(_LEAD_AND_CANDIDATE), F.lit(group))
+    pairs = F.arrays_zip(part(1).alias("lead"), part(2).alias("value"))
+    found = found.select("doc_id", "path", "w", F.posexplode(pairs).alias("place", "pair"))
+    # The words before belong to the first candidate of a word only.
+    lead = F.when(F.col("place") == 0, F.concat_ws(" ", "w.earlier", "w.before", "pair.lead")).otherwise(F.col("pair.lead"))
+    found = found.select("doc_id", "path", F.col("pair.value").alias("value"), lead.alias("lead"))
     changes = F.regexp_count("value", F.lit("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"))
     rest = F.regexp_replace(F.lower("value"), "|".join(sorted(dictionary, key=len, reverse=True)) or "(?!)", "")
     number = lambda c: c.cast("double")
@@ -58,8 +63,8 @@ def secret_candidates(docs: DataFrame, dictionary: list[str], path: str = "sourc
         "doc_id", "value", number(F.length("value")).alias("length"), (changes / F.length("value")).alias("changes"),
         (1 - F.length(rest) / F.length("value")).alias("common"),
         number(F.col("path").rlike("(?i)(test|example|sample|mock|fixture)")).alias("sample_path"),
-        number(F.concat_ws(" ", "before", "lead").rlike(_NAMES)).alias("named"),
-        number(F.concat_ws(" ", "before", "lead").rlike("[=:]\\s*[\"']?$")).alias("assigned"))
+        number(F.col("lead").rlike(_NAMES)).alias("named"),
+        number(F.col("lead").rlike("[=:]\\s*[\"']?$")).alias("assigned"))
 
 
 def label_by_format() -> Column:
