@@ -9,13 +9,9 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dropwatch.llm.license_texts import LICENSES
 
-# Every wording has one of these near each of its parts, so alignment looks
-# around them and reads nothing of documents without any.
-_SIGNAL = r"(?i)licen[cs]|copyright|permission|redistribut"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -65,25 +61,51 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def anchor_words(template: Counter[str], text: Counter[str], coverage: float) -> set[str]:
+    """Words of a template of which every covered place in the text has one:
+    the rarest in the text that make up more of the template than may be
+    missing.  Empty if the text lacks that much of it altogether."""
+    spare = template.total() * (1 - coverage) + 1e-9
+    for word in sorted(template, key=len, reverse=True):  # long words are the likeliest to be missing
+        if word not in text:
+            spare -= template[word]
+            if spare < 0:
+                return set()
+    anchors = set()
+    for word in sorted(template.keys() & text.keys(), key=lambda w: (text[w] / template[w], w)):
+        anchors.add(word)
+        spare -= template[word]
+        if spare < 0:
+            break
+    return anchors
+
+
 def find_licenses(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
     """(licence, share of its words found, first and end word) of every
-    licence whose wording is covered, its best place only."""
+    licence whose wording is covered, its best place only.  Where wordings
+    share most of their words, a place counts for the one that explains most."""
     words = license_words(text)
-    signals = [i for i, w in enumerate(words) if re.search(_SIGNAL, w)]
-    found = []
+    here = Counter(words)
+    places = []
     for name, template in templates.items():
-        best, reach = None, -1
-        for i in signals:
+        anchors = anchor_words(Counter(template), here, coverage)
+        reach = -1
+        for i in [i for i, w in enumerate(words) if w in anchors] if anchors else []:
             if i < reach:
-                continue  # inside the stretch that the last signal covered
+                continue  # inside the stretch that the last anchor covered
             low, reach = max(0, i - len(template)), i + len(template)
             matched = align(words[low:reach + len(template)], template)
-            share = len(matched) / len(template)
-            if share >= coverage and (best is None or share > best[0]):
-                best = share, low + matched[0][0], low + matched[-1][0] + 1
-        if best:
-            found.append((name, *best))
-    return found
+            if len(matched) >= coverage * len(template):
+                places.append((len(matched), len(matched) / len(template), name, [low + k for k, _ in matched]))
+    taken: set[int] = set()
+    found: dict[str, tuple[str, float, int, int]] = {}
+    for n, share, name, at in sorted(places, key=lambda p: (-p[0], -p[1], p[2], p[3][0])):
+        if 2 * len(taken.intersection(at)) > n:
+            continue
+        taken.update(at)
+        if name not in found or share > found[name][1]:
+            found[name] = name, share, at[0], at[-1] + 1
+    return list(found.values())
 
 
 def scan_licenses(docs: DataFrame, licenses: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
@@ -103,5 +125,5 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] | None = None, cover
                                                                  pa.int32()))],
                     names=["doc_id", "license", "coverage", "first_word", "end_word"])
 
-    return (docs.select("doc_id", "text").where(F.col("text").rlike(_SIGNAL))
+    return (docs.select("doc_id", "text").where("text is not null")
             .mapInArrow(scan, "doc_id long, license string, coverage double, first_word int, end_word int"))
