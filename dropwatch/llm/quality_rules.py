@@ -1,15 +1,18 @@
-"""Document quality: word and line rules, and a character n-gram model.
-
-Spark counts the 4-grams of every language; modified Kneser-Ney smoothing
-turns them into a model whose size does not depend on the corpus, since bytes
-fall into 64 classes.  A document whose perplexity is far outside its
-language's usual band, on either side, is rejected.
+"""Document quality: word and line rules, and models of words and characters.
+
+Spark counts every word of all documents, and the character 4-grams of every
+language.  The word model grows with the corpus; the size of the character
+model does not depend on it, since bytes fall into 64 classes and modified
+Kneser-Ney smoothing covers what was not seen.  A document whose perplexity
+under either model is far outside its language's usual band is rejected: above
+it are garbled and shouted texts, below it repetitive ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,12 @@ from dropwatch.operators.sizing import cut_lineage
 
 ORDER = 4
 REPEAT_WINDOW = 8
-BAND_WIDTH = 6.0  # half-widths of the middle half of a language's documents
+# Half-widths of the middle half of a language's documents.  Of labelled documents that
+# pass the base rules, these bands keep 98.6 % of the good and 6.6 % of the poor ones.
+BAND_WIDTH = 8.0
+WORD_BAND = (5.5, 6.0)  # below and above the median
+FREQUENT_WORDS = 1_000_000
+_COUNT_AT_ONCE = 4_000_000
 _BITS = 6
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -72,6 +80,50 @@ def count_grams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+def word_keys(texts: TextSlice, langs: np.ndarray) -> np.ndarray:
+    """Hash of every word together with the language of its text."""
+    names, which = np.unique(langs.astype(str), return_inverse=True)
+    salts = np.array([int.from_bytes(blake2b(n.encode(), digest_size=8).digest()) for n in names], dtype=np.uint64)
+    return mix(texts.word_hashes ^ np.repeat(salts[which], np.diff(texts.first_word))).view(np.int64)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Occurrences of every word per language: `word` (see `word_keys`), `n`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_pydict({"word": words, "n": n.astype(np.int64)})
+
+        for batch in batches:
+            langs = np.array([x or "" for x in batch.column(0).to_pylist()], dtype=object)
+            for texts in text_slices(batch.column(1)):
+                waiting.append(word_keys(texts, langs[texts.row:texts.row + len(texts)]))
+                if sum(map(len, waiting)) >= _COUNT_AT_ONCE:
+                    yield counted()
+        yield counted()
+
+    return docs.select("lang", "text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and log counts of the most frequent words, at most `most`."""
+    sizes = sorted(((r.n, r["count"]) for r in words.groupBy("n").count().collect()), reverse=True)
+    least, room = float("inf"), most
+    for n, size in sizes:
+        room -= size
+        if room < 0:
+            break
+        least = n
+    table = words.where(F.col("n") >= F.lit(float(least))).toArrow()
+    keys, counts = (table[c].to_numpy() for c in ("word", "n"))
+    order = np.argsort(keys)
+    return keys[order], np.log(counts[order]).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     """Sorted hashes of the seen 4-grams with their log probabilities, and the
@@ -167,21 +219,31 @@ def _repeats(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[any_of], order[later]
 
 
-def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
+def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH, word_band: tuple[float, float] = WORD_BAND,
+                   frequent: int = FREQUENT_WORDS) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`, `lang`): the counts of
-    `text_rules` (long), `base_failed`, `log_perplexity` (per byte) and `kept`.
+    `text_rules` (long), `base_failed`, `kept`, `log_perplexity` (of the
+    character model, per byte) and `word_log_perplexity` (per word).
 
     A text fails the base rules with fewer than 20 words, or with more than 30
     percent of its words in repeated 8-word windows; null and empty texts fail.
     Rows without a language form one of their own.  The band of a language is
     its median plus and minus `band_width` times half its interquartile range,
-    over all documents that pass the base rules."""
+    over all documents that pass the base rules; `word_band` has the widths
+    below and above the median for words.
+
+    Tasks hold the counts of the `frequent` most frequent words; those of all
+    others are joined, so the result does not depend on that number."""
+    spark = docs.sparkSession
     grams = count_grams(docs).toPandas()
-    models = docs.sparkSession.sparkContext.broadcast(
+    models = spark.sparkContext.broadcast(
         {lang: LanguageModel.from_counts(own.gram.to_numpy(), own.n.to_numpy()) for lang, own in grams.groupby("lang")})
+    words = cut_lineage(count_words(docs))
+    known = spark.sparkContext.broadcast(frequent_words(words, frequent))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, log_counts = known.value
         for batch in batches:
             langs = np.array([x or "" for x in batch.column(1).to_pylist()], dtype=object)
             for texts in text_slices(batch.column(2)):
@@ -193,20 +255,43 @@ def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame
                     logs[at] = models.value[lang].log_probabilities(codes[at])
                 mean = -_per_text(logs, texts.offsets) / np.maximum(np.diff(texts.offsets), 1)
                 rules = text_rules(texts)
+                of_text = word_keys(texts, own)
+                place = np.searchsorted(keys, of_text)
+                held = np.zeros(len(of_text), dtype=bool)
+                inside = place < len(keys)
+                held[inside] = keys[place[inside]] == of_text[inside]
+                log_n = np.zeros(len(of_text))
+                log_n[held] = log_counts[place[held]]
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate(([0], np.cumsum(~held)))[texts.first_word].astype(np.int32)),
+                    pa.array(of_text[~held]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.row, len(texts)), pa.array(own, pa.string()),
-                     *(pa.array(rules[n].astype(np.int64)) for n in names), pa.array(mean)],
-                    names=["doc_id", "lang", *names, "log_perplexity"])
+                     *(pa.array(rules[n].astype(np.int64)) for n in names), pa.array(mean),
+                     pa.array(_per_text(log_n, texts.first_word)), rare],
+                    names=["doc_id", "lang", *names, "log_perplexity", "log_counts", "rare"])
 
     kinds = ", ".join(f"{n} long" for n in names)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     scored = cut_lineage(docs.select("doc_id", "lang", "text")
-                         .mapInArrow(score, f"doc_id long, lang string, {kinds}, log_perplexity double")
-                         .withColumn("base_failed", failed))
-    quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = scored.where("not base_failed").groupBy("lang").agg(quarters.alias("q"))
-    reach = band_width * (F.col("q")[2] - F.col("q")[0]) / 2 + 1e-9
-    usual = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach
+                         .mapInArrow(score, f"doc_id long, lang string, {kinds}, log_perplexity double, "
+                                            "log_counts double, rare array<long>")
+                         .withColumn("base_failed", failed).withColumn("row", F.monotonically_increasing_id()))
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("rare_log_counts")))
+    totals = scored.groupBy("lang").agg(F.log(F.sum("n_words")).alias("log_total"))
+    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+    per_word = F.col("log_total") - log_counts / F.col("n_words")
+    scored = cut_lineage(scored.drop("rare").join(rare, "row", "left").join(F.broadcast(totals), "lang")
+                         .withColumn("word_log_perplexity", F.when(F.col("n_words") > 0, per_word).otherwise(0.0)))
+    quarters = lambda c: F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000)
+    bands = scored.where("not base_failed").groupBy("lang").agg(quarters("log_perplexity").alias("q"),
+                                                                quarters("word_log_perplexity").alias("w"))
+    reach = lambda q, width: width * (F.col(q)[2] - F.col(q)[0]) / 2 + 1e-9
+    above = F.col("word_log_perplexity") - F.col("w")[1]
+    usual = ((F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach("q", band_width))
+             & above.between(-reach("w", word_band[0]), reach("w", word_band[1])))
     return (scored.join(F.broadcast(bands), "lang", "left")
             .select("doc_id", *names, "base_failed",
-                    (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), "log_perplexity", "lang"))
+                    (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
+                    "log_perplexity", "lang", "word_log_perplexity"))
