@@ -93,14 +93,19 @@ def stream_hourly_submissions(spark: SparkSession, landing_dir: str, table_path:
                               lateness: str = "1 day", files_per_batch: int = 8):
     """Attempts per hour of submission time.  The watermark trails the
     latest submission time seen by `lateness`; rows older than that are
-    dropped, and an hour is written once the watermark passes its end."""
+    dropped.  Every batch writes the new counts of its hours, open ones too,
+    and the table has one row an hour, the latest, when the input ends."""
     src = _source(spark, landing_dir, files_per_batch).withColumn(
         "event_time", F.timestamp_seconds("submission_time"))
     hourly = (src.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("submissions"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "submissions"))
-    return _run(hourly, _tagged_append(table_path), checkpoint_path, mode="append")
+    query = _run(hourly, _tagged_append(table_path, ["window_start"]), checkpoint_path)
+    table = VersionedTable(spark, table_path)
+    if table.exists():
+        table.replace(table.read_latest(["window_start"]), tag=f"run-{query.runId}")
+    return query
 
 
 def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structure: DataFrame,

@@ -123,6 +123,20 @@ def test_hourly_stream_counts_only_rows_within_the_watermark(spark, sf001, stage
     assert got.select("window_start").distinct().count() == got.count()
 
 
+def test_hourly_stream_has_the_hours_still_open(spark, sf001, staged):
+    root, parts = staged
+    landing = os.path.join(root, "landing")
+    for arrived in (parts[:3], parts[3:]):
+        _arrive(arrived, landing)
+        sa.stream_hourly_submissions(spark, landing, os.path.join(root, "hourly"), os.path.join(root, "ck"),
+                                     lateness="3650 days", files_per_batch=1)
+    from dropwatch.sources import VersionedTable
+    got = VersionedTable(spark, os.path.join(root, "hourly")).read().select("window_start", "submissions")
+    hour = F.date_trunc("hour", F.timestamp_seconds("submission_time"))
+    known = read_raw_submissions(spark, sf001).where("submission_time is not null")
+    assert _rows(got) == _rows(known.groupBy(hour.alias("window_start")).count())
+
+
 def test_compaction_keeps_results(spark, sf001, staged, monkeypatch):
     monkeypatch.setattr(sa, "COMPACT_EVERY", 2)
     root, parts = staged
