@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from dropwatch.operators.sizing import cut_lineage, small_side
 
 TRAINING_FINDINGS = 20_000
-DICTIONARY_TEXTS = 2_000
 DICTIONARY_WORDS = 400
 MASK = "[SECRET]"
 FEATURES = ["length", "changes", "common", "sample_path", "named", "assigned"]
@@ -33,11 +32,9 @@ _KEY_FORMATS = "^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of three letters or more, from a sample of about
-    `DICTIONARY_TEXTS` documents."""
-    share = min(1.0, DICTIONARY_TEXTS / max(docs.count(), 1))
+    """The most frequent words of three letters or more in all documents."""
     word = F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")
-    rows = (docs.select("text").sample(share, seed=3).select(word).where(F.length("word") >= 3)
+    rows = (docs.select(word).where(F.length("word") >= 3)
             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
     return [r.word for r in rows]
 
