@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dropwatch.llm.byte_bpe import with_round_trip
 from dropwatch.llm.decontamination import benchmark_matches
 from dropwatch.llm.jaccard_join import similar_groups
+from dropwatch.llm.lexical_search import ranked_search
 from dropwatch.llm.license_scan import scan_licenses
+from dropwatch.llm.nearest_vectors import nearest_vectors
 from dropwatch.llm.quality_rules import quality_report
 from dropwatch.llm.repeated_passages import repeated_passages
 from dropwatch.llm.secret_scan import scan_secrets
@@ -91,3 +93,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
     scored = with_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return ranked_search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
