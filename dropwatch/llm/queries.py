@@ -18,7 +18,7 @@ from dropwatch.llm.repeated_passages import repeated_passages
 from dropwatch.llm.secret_scan import scan_secrets
 from dropwatch.llm.sharding import shuffled_shards
 from dropwatch.llm.token_counts import with_token_counts
-from dropwatch.llm.toxicity import train_toxicity, with_toxicity
+from dropwatch.llm.toxicity import train_toxicity, training_texts, with_toxicity
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
-    scored = with_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    scored = with_toxicity(docs, train_toxicity(training_texts(docs, labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -15,16 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dropwatch.llm.text_scan import TextSlice, text_slices
-from dropwatch.operators.sizing import cut_lineage
+from dropwatch.operators.sizing import cut_lineage, small_side
 
-TRAINING_TEXTS = 20_000   # labelled rows that training reads at most
+TRAINING_TEXTS = 20_000   # labelled texts that training reads, about
 LANDMARKS = 256
 EXAMPLE_WORDS = 4_000     # training words of each kind
 _DECAY = 0.6              # weight of a triple for every character in between
@@ -118,31 +116,68 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.text_features(texts) @ self.text_weights + self.text_bias)))
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
+    """`text` and `toxic` of about `TRAINING_TEXTS` labelled documents.  They are
+    drawn by a hash of their id from `labels` (`doc_id` and the label column) alone,
+    so that only their texts are ever moved.  Rows without text or label are left
+    out."""
+    labelled = labels.select("doc_id", F.col(column).alias("toxic")).where("doc_id is not null and toxic is not null")
+    share = TRAINING_TEXTS / max(1, labelled.count())
+    drawn = labelled.where((F.xxhash64("doc_id") / 2.0 ** 64 + 0.5) < share)
+    return docs.select("doc_id", "text").where("text is not null").join(small_side(drawn), "doc_id").select("text", "toxic")
+
+
 def _telling_words(texts: DataFrame) -> pd.DataFrame:
-    """Words with the share of toxic texts among their occurrences.  A word
-    counts once after each other word, so copied texts have no extra say."""
-    words = F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    """Words with the share of toxic texts among their occurrences.  In toxic texts
+    a word counts once after each other word, so copied texts have no extra say."""
+    words = F.filter(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: (w != "") & (F.length(w) <= 40))
     pairs = F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before")))
-    seen = (texts.select("toxic", pairs.alias("p")).select("toxic", "p.*").where("word is not null").distinct()
-            .groupBy("word").agg(F.sum(F.col("toxic").cast("double")).alias("bad"), F.count(F.lit(1)).alias("all"))
-            .where(F.length("word") <= 40))
-    seen = cut_lineage(seen)
-    share = F.col("bad") / F.col("all")
-    marks = seen.where((F.col("bad") >= 3) & (share >= 0.8)).orderBy(F.desc("bad"), "word").limit(EXAMPLE_WORDS)
-    plain = seen.where("bad < all / 2").orderBy(F.desc("all"), "word").limit(EXAMPLE_WORDS // 2)
-    rare = seen.where("bad < all / 2").orderBy(F.xxhash64("word")).limit(EXAMPLE_WORDS // 2)
-    return marks.withColumn("label", F.lit(1)).union(plain.union(rare).distinct().withColumn("label", F.lit(0))).toPandas()
-
-
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on `text` and `toxic` (0 or 1) of `labelled`, on
-    `TRAINING_TEXTS` rows at most, drawn by a hash of the text.  Rows without
-    text or label are left out.  Where no word tells the labels apart, every text
-    gets the share of toxic ones."""
-    spark = labelled.sparkSession
-    rows = cut_lineage(labelled.select("text", "toxic").where("text is not null and toxic is not null")
-                       .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS)
-                       .repartition(spark.sparkContext.defaultParallelism))  # a limit ends in one partition
+    bad = (texts.where("toxic = 1").select(pairs.alias("p")).select("p.*").where("word is not null").distinct()
+           .groupBy("word").agg(F.count(F.lit(1)).alias("bad")))
+    plain = texts.where("toxic <> 1").select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("plain"))
+    seen = cut_lineage(bad.join(plain, "word", "full").na.fill(0))
+    marks = seen.where("bad >= 3 and bad >= 4 * plain").orderBy(F.desc("bad"), "word").limit(EXAMPLE_WORDS)
+    others = seen.where("bad < plain")
+    usual = others.orderBy(F.desc("plain"), "word").limit(EXAMPLE_WORDS // 2)
+    rare = others.orderBy(F.xxhash64("word")).limit(EXAMPLE_WORDS // 2)
+    return marks.withColumn("label", F.lit(1)).union(usual.union(rare).distinct().withColumn("label", F.lit(0))).toPandas()
+
+
+def fit_margin(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear support vector machine with squared hinge loss,
+    for labels 0 and 1, by Newton steps on the rows inside the margin."""
+    x, sign = np.column_stack((x, np.ones(len(x)))), np.where(y > 0, 1.0, -1.0)
+    ridge = np.diag([*np.full(x.shape[1] - 1, penalty * len(x)), 1e-9])
+    w, inside = np.zeros(x.shape[1]), np.ones(len(x), dtype=bool)
+    for _ in range(100):
+        w = np.linalg.solve(x[inside].T @ x[inside] + ridge, x[inside].T @ sign[inside])
+        before, inside = inside, sign * (x @ w) < 1
+        if (before == inside).all():
+            break
+    return w[:-1], float(w[-1])
+
+
+def fit_chance(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression for labels 0 and 1."""
+    x = np.column_stack((x, np.ones(len(x))))
+    ridge = np.diag([*np.full(x.shape[1] - 1, penalty * len(x)), 1e-9])
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + ridge, x.T @ (p - y) + ridge @ w)
+        w -= step * min(1, 5 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-8:
+            break
+    return w[:-1], float(w[-1])
+
+
+def train_toxicity(texts: DataFrame) -> ToxicityModel:
+    """Fit a model on `text` and `toxic` (0 or 1) of `training_texts`.  Where no word
+    tells the labels apart, every text gets the share of toxic ones.
+
+    Only example words and three numbers of each text reach Spark's driver; both
+    machines are small enough to be solved there."""
+    rows = cut_lineage(texts)
     words = _telling_words(rows)
     if words.label.nunique() < 2:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
@@ -156,26 +191,20 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     kept = values > 1e-4 * values[-1]
     basis = (vectors[:, kept] / np.sqrt(values[kept])).T @ landmarks
     x = np.concatenate([kernel_features(list(words.word[a:a + 500]), triples) @ basis.T for a in range(0, len(words), 500)])
-    rows_of_x = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.astype(float).ravel())
-    examples = spark.createDataFrame(pa.table({"label": words.label.astype(float), "x": rows_of_x})
-                                     ).withColumn("v", array_to_vector("x")).coalesce(4).cache()
-    machine = LinearSVC(featuresCol="v", maxIter=60, regParam=1e-4, standardization=False).fit(examples)
-    examples.unpersist()
+    machine, bias = fit_margin(x.astype(float), words.label.to_numpy(), 1e-5)
     weights = np.zeros(1 << 18, dtype=np.float32)
-    weights[triples] = machine.coefficients.toArray() @ basis
-    model = ToxicityModel(weights, machine.intercept, np.zeros(3), 0.0)
+    weights[triples] = machine @ basis
+    model = ToxicityModel(weights, bias, np.zeros(3), 0.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                x = model.text_features(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())),
+                yield pa.RecordBatch.from_arrays([*(pa.array(part) for part in model.text_features(texts).T),
                                                   batch.column(1).slice(texts.row, len(texts)).cast(pa.float64())],
-                                                 names=["x", "label"])
+                                                 names=["top", "second", "words", "label"])
 
-    measured = cut_lineage(rows.mapInArrow(measure, "x array<double>, label double"))
-    step = LogisticRegression(featuresCol="v", regParam=1e-3).fit(measured.withColumn("v", array_to_vector("x")))
-    model.text_weights, model.text_bias = step.coefficients.toArray(), step.intercept
+    measured = rows.mapInArrow(measure, "top double, second double, words double, label double").toPandas().to_numpy()
+    model.text_weights, model.text_bias = fit_chance(measured[:, :3], measured[:, 3], 1e-6)
     return model
 
 
