@@ -7,10 +7,12 @@ collapses a hot learner's rows map-side, then aggregates again per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropwatch.functions import round2, safe_ratio, utc_hour, utc_weekday, week_start
+from dropwatch.functions import day_start, round2, safe_ratio, utc_hour, utc_weekday, week_start
 from dropwatch.operators.cleaning import exclude_users, staff_ids
 from dropwatch.operators.ranking import global_rank, top_n
 from dropwatch.operators.sizing import small_side
@@ -312,6 +314,26 @@ def stuck_learners(kept: DataFrame, min_attempts: int = 5) -> DataFrame:
             .select("user_id", "step_id", "attempts", "last_attempt_at"))
 
 
+def common_wrong_answers(latest: DataFrame, course_structure: DataFrame, course_staff: DataFrame, first_course_day: dt.date,
+                         top: int = 5) -> DataFrame:
+    """The `top` wrong replies of each step that most learners gave, at least two:
+    `rank`, `reply`, `learners`, and their `share` of all who answered the step
+    wrongly.  Replies are compared as stored, and ties go by their characters'
+    code points.  `latest` has the newest version of each submission."""
+    steps = small_side(course_structure.select("step_id").distinct())
+    wrong = (latest.where((F.col("status") == "wrong") & F.col("reply").isNotNull() & F.col("user_id").isNotNull()
+                          & (F.col("submission_time") >= day_start(first_course_day)))
+             .select("step_id", "user_id", "reply").join(steps, "step_id", "left_semi"))
+    given = exclude_users(wrong, staff_ids(course_staff)).distinct()
+    answering = given.groupBy("step_id", "user_id").agg(F.count(F.lit(1)).alias("n")).groupBy("step_id").agg(
+        F.count(F.lit(1)).alias("answering"))
+    common = given.groupBy("step_id", "reply").agg(F.count(F.lit(1)).alias("learners")).where("learners > 1")
+    order = Window.partitionBy("step_id").orderBy(F.desc("learners"), "reply")
+    ranked = common.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.join(small_side(answering), "step_id").select("step_id", "rank", "reply", "learners",
+                                                                (F.col("learners") / F.col("answering")).alias("share"))
+
+
 def gradebook_coverage(kept: DataFrame, gradebook: DataFrame, course_staff: DataFrame) -> DataFrame:
     """Learners in the gradebook or with kept rows (staff excluded), with
     both flags and the kept-row count."""

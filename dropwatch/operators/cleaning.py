@@ -43,7 +43,19 @@ def clean_submissions(submissions: DataFrame, course_structure: DataFrame, cours
     two rows), weight the score by the step cost, take the UTC day and keep
     rows on or after `first_course_day` whose user is not staff.  Rows with
     a NULL user_id stay; they still put their day into the calendar."""
-    steps = small_side(course_structure.select("step_id", "step_cost").where(F.col("step_id").isNotNull()))
+    return _paired(submissions, course_structure, course_staff, first_course_day, []).select(*CLEAN_COLUMNS)
+
+
+def lesson_attempts(submissions: DataFrame, course_structure: DataFrame, course_staff: DataFrame,
+                    first_course_day: dt.date) -> DataFrame:
+    """`clean_submissions` with the `lesson_id` of the listing that each row was
+    paired with.  A step of two lessons counts in both."""
+    return _paired(submissions, course_structure, course_staff, first_course_day, ["lesson_id"])
+
+
+def _paired(submissions: DataFrame, course_structure: DataFrame, course_staff: DataFrame, first_course_day: dt.date,
+            more: list[str]) -> DataFrame:
+    steps = small_side(course_structure.select("step_id", "step_cost", *more).where(F.col("step_id").isNotNull()))
     joined = (submissions
               .select("submission_id", "step_id", "user_id", "submission_time", "status", "score")
               .where(F.col("step_id").isNotNull())
@@ -55,8 +67,7 @@ def clean_submissions(submissions: DataFrame, course_structure: DataFrame, cours
         utc_day("submission_time").alias("day"),
         "status",
         (F.col("score") * F.col("step_cost")).alias("score"),
-        "step_cost",
-    )
+        "step_cost", *more)
 
 
 def kept_attempts(submissions: DataFrame, course_structure: DataFrame, course_staff: DataFrame,

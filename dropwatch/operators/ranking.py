@@ -19,6 +19,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """Add a 1-based `name` column giving each row's position in `order`.
     `order` must be a total order (end it with a unique key) for the rank to
     be deterministic."""
+    return _with_place(df, order, name).withColumn(name, F.col(name).cast("int"))
+
+
+def _with_place(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     numbered = (df.orderBy(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
@@ -30,10 +34,19 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     offsets = counts.select("_part", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = numbered.join(F.broadcast(offsets), "_part")
-    rank = (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
+    rank = (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1))
     return ranked.withColumn(name, rank).drop("_part", "_mid", "_first", "_offset")
 
 
+def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Like `global_rank`, but numbered from 1 within each value of `by`, which may
+    hold any share of the rows.  There must be few values."""
+    ranked = _with_place(df, [*map(F.col, by), *order], "_place")
+    first = ranked.groupBy(*by).agg(F.min("_place").alias("_start"))
+    return (ranked.join(F.broadcast(first), by)
+            .withColumn(name, (F.col("_place") - F.col("_start") + 1).cast("int")).drop("_place", "_start"))
+
+
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
     """The first `n` rows of `order` with their 1-based rank.  Spark runs
     this as a distributed top-k (each task keeps its best `n`)."""

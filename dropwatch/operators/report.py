@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dropwatch.functions import round2
 from dropwatch.operators.cleaning import exclude_users, staff_ids
 from dropwatch.operators.ranking import global_rank
+from dropwatch.sources.runs import write_table
 
 # Display names of the report page for its two value columns.
 DISPLAY_LABELS = {"total": "Количество баллов", "pred_proba": "Вероятность оттока"}
@@ -35,12 +36,8 @@ def with_display_labels(report: DataFrame) -> DataFrame:
     return report.withColumnsRenamed(DISPLAY_LABELS)
 
 
-def write_report(report_df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the report table at `path`, rows in rank order (the sort is
-    range-partitioned, so files and the rows inside them follow the rank).
-    Returns the committed version."""
-    from dropwatch.sources import VersionedTable
-    ordered = report_df.orderBy("rank")
-    if fmt == "parquet":
-        return VersionedTable(report_df.sparkSession, path).replace(ordered)
-    raise ValueError(f"unsupported report format: {fmt}")
+def write_report(report_df: DataFrame, path: str) -> DataFrame:
+    """Write the report table at `path`, rows in rank order (the sort is
+    range-partitioned, so files and the rows inside them follow the rank), and
+    return it as written."""
+    return write_table(report_df.orderBy("rank"), path)

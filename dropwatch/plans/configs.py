@@ -2,9 +2,8 @@
 
 `validate_run_configs` gives each configuration the first reason it
 cannot run.  `run_config_batch` runs the accepted ones as tracked training
-runs; every finished configuration is committed to a results table under
-its config id, so a restarted batch skips what is done and never logs a
-run twice.  The configuration table is a handful of rows that does not
+runs; every finished configuration is appended to a results table, so a
+restarted batch skips what is done and never logs a run twice.  The configuration table is a handful of rows that does not
 grow with the data, so it is read on the driver; the features, fits and
 metrics of each run are Spark jobs.
 """
@@ -12,8 +11,10 @@ metrics of each run are Spark jobs.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from dropwatch.params import DEFAULT_FEATURES, DEFAULT_TARGET, SUPPORTED_MODELS,
 from dropwatch.operators.sizing import held
 from dropwatch.plans import training
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources import VersionedTable
 from dropwatch.sources.exports import CourseTables
+from dropwatch.sources.runs import read_if_there
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("config_id", T.LongType(), False),
@@ -89,16 +90,18 @@ def _model_params(row) -> dict:
 def run_config_batch(spark: SparkSession, tables: CourseTables, run_configs: DataFrame, results_path: str,
                      run_log_path: str, parallelism: int = 4) -> DataFrame:
     """Run every accepted configuration and return one metrics row per
-    config.  Configs with log_run append a run-log record.  Results are
-    committed per config (tag `config-<id>`); a rerun after a stop skips
-    committed configs, so no run is logged twice."""
+    config.  Configs with log_run append a run-log record.  Both tables are
+    Parquet folders that only grow.  A rerun after a stop skips the configs with
+    a result; a run's id follows from the results table and its config, so one that
+    was logged just before the stop is not logged again."""
     verdicts = validate_run_configs(tables, run_configs)
     accepted = (run_configs.join(verdicts.where("accepted").select("config_id"), "config_id", "left_semi")
                 .orderBy("config_id").collect())
-    results = VersionedTable(spark, results_path)
-    run_log = VersionedTable(spark, run_log_path)
-    done = results.tags()
-    logged = run_log.tags()
+    results, run_log = read_if_there(spark, results_path), read_if_there(spark, run_log_path)
+    done = {r.config_id for r in results.select("config_id").collect()} if results else set()
+    run_ids = {r["config_id"]: uuid.uuid5(uuid.NAMESPACE_URL, f"{results_path}#{r['config_id']}").hex for r in accepted}
+    logged = ({r.run_id for r in run_log.where(F.col("run_id").isin(*run_ids.values())).select("run_id").collect()}
+              if run_log else set())
     bases: dict = {}
     for row in accepted:
         start = row["first_course_day"]
@@ -106,23 +109,26 @@ def run_config_batch(spark: SparkSession, tables: CourseTables, run_configs: Dat
             base = CoursePipeline(tables, CourseParams(first_course_day=start))
             bases[start] = base
 
+    writing = Lock()  # appends to one folder must not overlap
+
     def one(row) -> None:
-        tag = f"config-{row['config_id']}"
-        params = _model_params(row)
+        run_id, params = run_ids[row["config_id"]], _model_params(row)
         pipe = bases[row["first_course_day"]].with_params(
             checkpoint=row["checkpoint"], features=tuple(row["features"]), target=row["target"],
             model_name=row["model_name"], model_params=params)
         _, m = training.train_and_evaluate(pipe)
         values = m.first().asDict()
-        if row["log_run"] and tag not in logged:
+        if row["log_run"] and run_id not in logged:
             record = training.run_record(spark, values, row["checkpoint"], row["model_name"],
-                                         list(row["features"]), row["target"], params)
-            run_log.append(record, tag=tag)
+                                         list(row["features"]), row["target"], params, run_id)
+            with writing:
+                record.write.mode("append").parquet(run_log_path)
         out = spark.createDataFrame([(row["config_id"], row["checkpoint"], row["model_name"], list(row["features"]),
                                       row["target"], *[values[c] for c in training.METRIC_COLUMNS])], RESULT_SCHEMA)
-        results.append(out, tag=tag)
+        with writing:
+            out.write.mode("append").parquet(results_path)
 
-    todo = [r for r in accepted if f"config-{r['config_id']}" not in done]
+    todo = [r for r in accepted if r["config_id"] not in done]
     # Independent fits run as concurrent Spark jobs from driver threads.
     with ExitStack() as stack:
         for base in bases.values():
@@ -130,6 +136,7 @@ def run_config_batch(spark: SparkSession, tables: CourseTables, run_configs: Dat
         pool = stack.enter_context(ThreadPoolExecutor(max_workers=parallelism))
         for f in [pool.submit(one, r) for r in todo]:
             f.result()
-    if not results.exists():
+    results = read_if_there(spark, results_path)
+    if results is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return results.read().join(verdicts.where("accepted").select("config_id"), "config_id", "left_semi")
+    return results.join(verdicts.where("accepted").select("config_id"), "config_id", "left_semi")

@@ -12,6 +12,7 @@ checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import tempfile
 import uuid
@@ -19,17 +20,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.operators import activity, analytics, audits, features, metrics, models, report
+from dropwatch.operators import activity, analytics, audits, explain, features, lessons, metrics, models, report, run_log
+from dropwatch.operators.sizing import cut_lineage, held
 from dropwatch.params import CourseParams
-from dropwatch.plans import backtest, configs, training
+from dropwatch.operators.cleaning import lesson_attempts
+from dropwatch.plans import backtest, configs, distinction, saved_models, training, walk_forward
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources import VersionedTable
-from dropwatch.streaming.latest import merge_latest
-from dropwatch.sources.exports import (COURSE_STRUCTURE, GRADEBOOK, SUBMISSIONS, read_export,
-                                       read_raw_submissions, table_path)
+from dropwatch.sources.exports import (COURSE_STRUCTURE, GRADEBOOK, GRADEBOOK_EXPORTS, SUBMISSIONS, load_course_exports,
+                                       read_export, read_raw_submissions, table_path)
+from dropwatch.sources.runs import read_days, write_days, write_table
+from dropwatch.streaming.latest import merge_latest, read_latest
 
 PARAMS = CourseParams()
 BACKTEST_RANGE = (dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+TUNING_DAYS = [dt.date(2025, 10, 13), dt.date(2025, 10, 27), dt.date(2025, 11, 10)]
+CALIBRATION_START = dt.date(2025, 11, 3)
 
 
 def _pipe(spark: SparkSession, data_dir: str, **changes) -> CoursePipeline:
@@ -44,7 +49,7 @@ def output_root(spark: SparkSession) -> str:
     is required, since every executor must see the folder."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="dropwatch-")
     return f"{base.rstrip('/')}/dropwatch-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -53,11 +58,9 @@ def output_root(spark: SparkSession) -> str:
 # ---- inputs ---------------------------------------------------------------
 
 def _written(df: DataFrame, name: str, output_path: str | None) -> DataFrame:
-    """Replace the table at `output_path` whole and return what it holds now.
+    """Make `df` the content of the table at `output_path` and return it as written.
     A run that stops before the end leaves the earlier table as it was."""
-    table = VersionedTable(df.sparkSession, output_path or f"{output_root(df.sparkSession)}/{name}")
-    table.replace(df)
-    return table.read()
+    return write_table(df, output_path or f"{output_root(df.sparkSession)}/{name}")
 
 
 def ingest_submissions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -73,6 +76,10 @@ def ingest_gradebook(spark: SparkSession, data_dir: str, output_path: str | None
     return _written(read_export(spark, table_path(data_dir, "gradebook"), GRADEBOOK), "gradebook", output_path)
 
 
+def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, table_path(data_dir, "submissions"), SUBMISSIONS)
+
+
 # ---- the feature job ------------------------------------------------------
 
 def clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +120,23 @@ def build_churn_features(spark: SparkSession, data_dir: str, output_path: str |
     return _written(CoursePipeline.from_dir(spark, data_dir, params, fmt).features, "features", output_path)
 
 
+def churn_features_from_files(spark: SparkSession, submissions: str, course_structure: str, staff: str | list[int] = (),
+                              first_course_day: dt.date = PARAMS.first_course_day, output_path: str | None = None,
+                              fmt: str = "csv") -> DataFrame:
+    """The feature job as course teams start it: from single export files.  `staff`
+    is a list of user ids or the path of a staff export."""
+    tables = load_course_exports(spark, submissions, course_structure, staff, fmt)
+    params = dataclasses.replace(PARAMS, first_course_day=first_course_day)
+    return _written(CoursePipeline(tables, params).features, "features", output_path)
+
+
+def churn_features_for_lesson_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _pipe(spark, data_dir)
+    t = p.tables
+    attempts = lesson_attempts(t.submissions, t.course_structure, t.course_staff, p.params.first_course_day)
+    return lessons.lesson_windows(attempts, p.daily, p.calendar, p.params.window, p.params.horizon)
+
+
 def churn_features_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.churn_features(_pipe(spark, data_dir).panel, window=7, horizon=28, suffixes=True)
 
@@ -188,8 +212,42 @@ def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
     model = models.fit_churn_model(p.train_rows(), list(p.params.features), p.params.target,
                                    "LogisticRegression", {"C": 1.0})
-    return spark.createDataFrame(models.logistic_terms(model, list(p.params.features)),
-                                 "term string, coefficient double")
+    return spark.createDataFrame(model.terms(), "term string, coefficient double")
+
+
+def explain_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raises or lowers each learner's predicted risk on the checkpoint."""
+    p = _pipe(spark, data_dir)
+    with held(p.features):
+        model = models.fit_churn_model(p.train_rows(), list(p.params.features), p.params.target, "LogisticRegression", {"C": 1.0})
+        return cut_lineage(explain.explain_risk(model, p.checkpoint_rows()))
+
+
+def tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and learning rate of the boosted model, chosen on three past days."""
+    return walk_forward.tune_boosted(_pipe(spark, data_dir), TUNING_DAYS, depths=[4, 6, 8], rates=[0.03, 0.1])
+
+
+def calibrate_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted risks next to the share of such learners who really left."""
+    return walk_forward.calibrate_churn_risk(_pipe(spark, data_dir), CALIBRATION_START)
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                           output_path: str | None = None) -> DataFrame:
+    """Fit and save the churn model once, then score all days from the checkpoint on
+    with the saved copy.  A rerun replaces the scores of the days that it covers."""
+    root = output_root(spark)
+    model_path, output_path = model_path or f"{root}/model", output_path or f"{root}/scores"
+    p = _pipe(spark, data_dir)
+    with held(p.features):
+        model = models.fit_churn_model(p.train_rows(), list(p.params.features), p.params.target, p.params.model_name,
+                                       p.params.model_params)
+        saved_models.save_model(model, model_path, p.params.checkpoint, p.params.model_params)
+        rows = p.features.where(F.col("day") >= F.lit(p.params.checkpoint))
+        write_days(models.score_rows(saved_models.load_model(spark, model_path), rows, ["user_id", "day"]), output_path,
+                   rows.select("day"))
+    return read_days(spark, output_path).select("user_id", "day", "pred_proba", "prediction")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +264,26 @@ def at_risk_report(spark: SparkSession, data_dir: str, output_path: str | None =
     order and return it."""
     p = CoursePipeline.from_dir(spark, data_dir, params, fmt)
     preds = training.predict_churn(p)
-    path = output_path or f"{output_root(spark)}/at_risk_report"
-    report.write_report(report.risk_report(p.tables.gradebook, preds, p.tables.course_staff,
-                                           p.params.certificate_threshold), path)
-    return VersionedTable(spark, path).read()
+    ranked = report.risk_report(p.tables.gradebook, preds, p.tables.course_staff, p.params.certificate_threshold)
+    return report.write_report(ranked, output_path or f"{output_root(spark)}/at_risk_report")
+
+
+def at_risk_report_history(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                           params: CourseParams = PARAMS, days: tuple[dt.date, dt.date] = BACKTEST_RANGE) -> DataFrame:
+    """The at-risk report of every observed day of a range.  A rerun replaces the
+    days that it covers in the table at `output_path` and no others."""
+    p = CoursePipeline.from_dir(spark, data_dir, params)
+    exports = read_export(spark, table_path(data_dir, "gradebook_exports"), GRADEBOOK_EXPORTS)
+    path = output_path or f"{output_root(spark)}/at_risk_report_history"
+    write_days(walk_forward.risk_report_history(p, exports, *days), path,
+               p.calendar.where(F.col("day").between(*map(F.lit, days))))
+    return read_days(spark, path).select("day", "user_id", "total", "pred_proba", "rank")
+
+
+def predict_distinction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners below the distinction threshold, with their chance to reach it in time."""
+    exports = read_export(spark, table_path(data_dir, "gradebook_exports"), GRADEBOOK_EXPORTS)
+    return distinction.predict_distinction(_pipe(spark, data_dir), exports)
 
 
 def validate_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +298,11 @@ def run_config_batch(spark: SparkSession, data_dir: str, output_dir: str | None
                                     f"{root}/run_log")
 
 
+def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the logged metrics of each model and checkpoint spread over its runs."""
+    return run_log.run_log_summary(spark.read.parquet(table_path(data_dir, "run_log")))
+
+
 # ---- dashboards -------------------------------------------------------------
 
 def daily_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +408,14 @@ def stuck_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stuck_learners(_pipe(spark, data_dir).kept, 5)
 
 
+def common_wrong_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrong answers that most learners give, step by step."""
+    p = _pipe(spark, data_dir)
+    needed = ["submission_id", "step_id", "user_id", "submission_time", "status", "reply", "exported_at"]
+    latest = audits.latest_versions(read_raw_submissions(spark, data_dir).select(*needed))
+    return analytics.common_wrong_answers(latest, p.tables.course_structure, p.tables.course_staff, p.params.first_course_day)
+
+
 def gradebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
     return analytics.gradebook_coverage(p.kept, p.tables.gradebook, p.tables.course_staff)
@@ -341,7 +428,7 @@ def upsert_latest_submissions(spark: SparkSession, data_dir: str, table_dir: str
     fresh folder when not given) and return the merged table."""
     path = table_dir or f"{output_root(spark)}/latest_submissions"
     merge_latest(read_raw_submissions(spark, data_dir), path)
-    return VersionedTable(spark, path).read()
+    return read_latest(spark, path)
 
 
 def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +441,7 @@ def pending_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_submission_audit(ingest_submissions(spark, data_dir))
+    return audits.duplicate_submission_audit(_submissions(spark, data_dir))
 
 
 def unknown_step_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,11 +450,11 @@ def unknown_step_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.status_profile(ingest_submissions(spark, data_dir))
+    return audits.status_profile(_submissions(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.late_arrival_profile(ingest_submissions(spark, data_dir))
+    return audits.late_arrival_profile(_submissions(spark, data_dir))
 
 
 def staff_test_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,8 +468,6 @@ def submission_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.submission_drop_audit(t.submissions, t.course_structure, t.course_staff, p.params.first_course_day)
 
 
-
-
 def write_typed_export(spark: SparkSession, data_dir: str, table: str, output_path: str) -> DataFrame:
     """Read one export with its declared types and replace the typed table
     at `output_path`; returns the written table."""

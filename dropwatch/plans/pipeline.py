@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropwatch.operators import activity, cleaning, features
 from dropwatch.params import CourseParams
-from dropwatch.sources import VersionedTable
 from dropwatch.sources.exports import CourseTables, load_course_tables
 
 
@@ -98,9 +97,3 @@ def build_churn_features(tables: CourseTables, params: CourseParams | None = Non
     avg_submits_14d, target_14d."""
     return CoursePipeline(tables, params).features
 
-
-def write_features(features_df: DataFrame, path: str) -> str:
-    """Replace the features table at `path` as a whole.  A run stopped
-    before the commit leaves the previous table intact, so a rerun never
-    sees partial or doubled rows.  Returns the committed version."""
-    return VersionedTable(features_df.sparkSession, path).replace(features_df)

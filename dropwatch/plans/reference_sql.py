@@ -557,3 +557,63 @@ SELECT user_id, min(submission_time) AS first_submission_time, max(submission_ti
        CAST(count(*) AS BIGINT) AS submissions
 FROM submissions WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+# Attempts of each learner in a lesson over the 14 observed days up to the last
+# one there, and whether none follows in any lesson within the next 14.
+CHURN_FEATURES_FOR_LESSON_WINDOWS_SQL = CLEAN_CTE + """
+, per_lesson AS (
+    SELECT s.user_id, c.lesson_id, k.day, k.day_number,
+           count(s.submission_id) AS attempts, count(DISTINCT s.step_id) AS tasks,
+           count(DISTINCT CASE WHEN s.status = 'correct' AND s.score * c.step_cost = c.step_cost AND NOT isnan(s.score)
+                               THEN s.step_id END) AS solved
+    FROM submissions s
+    JOIN course_structure c ON c.step_id = s.step_id
+    JOIN calendar k ON k.day = DATE '1970-01-01' + CAST(floor(s.submission_time / 86400) AS INTEGER)
+    WHERE s.user_id IS NOT NULL AND s.user_id NOT IN (SELECT user_id FROM course_staff)
+    GROUP BY ALL
+),
+boundary AS (
+    SELECT user_id, lesson_id, max(day) AS boundary_day, max(day_number) AS number FROM per_lesson GROUP BY ALL
+)
+SELECT b.user_id, b.lesson_id, b.boundary_day,
+       CAST(sum(p.attempts) AS BIGINT) AS attempts_14d, CAST(sum(p.tasks) AS BIGINT) AS tasks_14d,
+       CAST(sum(p.solved) AS BIGINT) AS solved_14d,
+       CAST(b.number < (SELECT max(day_number) FROM calendar) AND NOT EXISTS (
+           SELECT 1 FROM daily d JOIN calendar k ON k.day = d.day
+           WHERE d.user_id = b.user_id AND k.day_number > b.number AND k.day_number <= b.number + 14) AS INTEGER) AS target_14d
+FROM boundary b
+JOIN per_lesson p ON p.user_id = b.user_id AND p.lesson_id = b.lesson_id AND p.day_number > b.number - 14
+GROUP BY b.user_id, b.lesson_id, b.boundary_day, b.number
+"""
+
+COMMON_WRONG_ANSWERS_SQL = """
+WITH latest AS (
+    SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY exported_at DESC) = 1
+),
+given AS (
+    SELECT DISTINCT step_id, user_id, reply FROM latest
+    WHERE status = 'wrong' AND reply IS NOT NULL AND user_id IS NOT NULL
+      AND user_id NOT IN (SELECT user_id FROM course_staff) AND step_id IN (SELECT step_id FROM course_structure)
+      AND submission_time >= 1756684800
+),
+counted AS (
+    SELECT step_id, reply, count(*) AS learners,
+           row_number() OVER (PARTITION BY step_id ORDER BY count(*) DESC, encode(reply)) AS rank
+    FROM given GROUP BY step_id, reply HAVING count(*) > 1
+)
+SELECT step_id, CAST(rank AS INTEGER) AS rank, reply, learners,
+       learners / (SELECT count(DISTINCT user_id) FROM given g WHERE g.step_id = counted.step_id) AS share
+FROM counted WHERE rank <= 5
+"""
+
+RUN_LOG_SUMMARY_SQL = """
+WITH runs AS (
+    SELECT model_name, checkpoint, unnest(['roc_auc', 'true_positive', 'true_negative', 'false_positive', 'false_negative']) AS metric,
+           unnest([roc_auc, true_positive, true_negative, false_positive, false_negative]::DOUBLE[]) AS value
+    FROM run_log
+),
+known AS (SELECT model_name, checkpoint, metric, CASE WHEN NOT isnan(value) THEN value END AS value FROM runs)
+SELECT model_name, checkpoint, metric, count(*) AS runs, count(value) AS measured, min(value) AS min_value,
+       median(value) AS median_value, max(value) AS max_value, avg(value) AS mean_value, stddev_samp(value) AS stddev_value
+FROM known GROUP BY ALL
+"""

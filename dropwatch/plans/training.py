@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +20,6 @@ from dropwatch.operators import metrics, models
 from dropwatch.operators.features import SplitError, require_observed_day
 from dropwatch.operators.sizing import cut_lineage, held
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources import VersionedTable
-
 METRIC_COLUMNS = ["roc_auc", "true_positive", "true_negative", "false_positive", "false_negative"]
 
 RUN_LOG_SCHEMA = T.StructType([
@@ -50,7 +47,7 @@ def _split(pipeline: CoursePipeline, feats: DataFrame) -> tuple[DataFrame, DataF
 
 
 def fit_and_score(pipeline: CoursePipeline, model_name: str | None = None,
-                  model_params: dict | None = None) -> tuple[PipelineModel, DataFrame]:
+                  model_params: dict | None = None) -> tuple[models.ChurnModel, DataFrame]:
     """Fit the model on the training rows and score the checkpoint rows.
     Returns the model and the scored rows (user_id, label, pred_proba,
     prediction).  Raises on an unknown model, a checkpoint that is not an
@@ -63,11 +60,11 @@ def fit_and_score(pipeline: CoursePipeline, model_name: str | None = None,
     with held(pipeline.features) as feats:
         train, test = _split(pipeline, feats)
         model = models.fit_churn_model(train, list(p.features), p.target, name, params)
-        return model, cut_lineage(models.score_rows(model, test, list(p.features), ["user_id", p.target]))
+        return model, cut_lineage(models.score_rows(model, test, ["user_id", p.target]))
 
 
 def train_and_evaluate(pipeline: CoursePipeline, model_name: str | None = None,
-                       model_params: dict | None = None) -> tuple[PipelineModel, DataFrame]:
+                       model_params: dict | None = None) -> tuple[models.ChurnModel, DataFrame]:
     """Fit on days before the checkpoint, score the checkpoint day, and
     return the model with a one-row metrics DataFrame: roc_auc (exact, ties
     half, NULL for one-class test rows) and the four confusion counts."""
@@ -98,9 +95,9 @@ def run_record(spark: SparkSession, metrics_row: dict, checkpoint: dt.date, mode
 
 
 def train_and_log_run(pipeline: CoursePipeline, run_log_path: str, model_name: str | None = None,
-                      model_params: dict | None = None, tag: str | None = None) -> DataFrame:
+                      model_params: dict | None = None) -> DataFrame:
     """Train and evaluate, then append one record to the run log at
-    `run_log_path` and return it.  The metrics are computed before anything
+    `run_log_path`, a Parquet folder, and return it.  The metrics are computed before anything
     is written, so a failed run leaves no record.  The model is not kept."""
     p = pipeline.params
     name = model_name or p.model_name
@@ -109,8 +106,7 @@ def train_and_log_run(pipeline: CoursePipeline, run_log_path: str, model_name: s
     values = m.first().asDict()
     record = run_record(pipeline.tables.submissions.sparkSession, values, p.checkpoint, name,
                         list(p.features), p.target, params)
-    run_id = record.first()["run_id"]
-    VersionedTable(record.sparkSession, run_log_path).append(record, tag=tag or f"run-{run_id}")
+    record.write.mode("append").parquet(run_log_path)
     return record
 
 

@@ -12,7 +12,7 @@ from dropwatch.sources.exports import (
     load_course_tables,
     read_export,
 )
-from dropwatch.sources.tables import VersionedTable
+from dropwatch.sources.runs import read_days, read_table, write_days, write_table
 
 __all__ = [
     "COURSE_STAFF",
@@ -22,8 +22,11 @@ __all__ = [
     "SUBMISSIONS",
     "CourseTables",
     "MissingColumnError",
-    "VersionedTable",
     "bind_columns",
     "load_course_tables",
+    "read_days",
     "read_export",
+    "read_table",
+    "write_days",
+    "write_table",
 ]

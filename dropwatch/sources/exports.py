@@ -9,7 +9,11 @@ standard double-quote escaping so quoted commas, `""` and newlines survive.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +120,12 @@ RUN_CONFIGS = ExportSchema(
     ("config_id", "model_name", "first_course_day", "checkpoint", "features", "target", "log_run"),
 )
 
+GRADEBOOK_EXPORTS = ExportSchema(
+    "gradebook_exports",
+    (("user_id", "bigint"), ("export_day", "date"), ("total", "double")),
+    ("user_id", "export_day", "total"),
+)
+
 # Columns whose NaN values mean "missing": Spark treats NaN as equal to NaN,
 # which would let a NaN score pass the solved test.
 _NAN_AS_NULL = {"score", "step_cost", "total"}
@@ -154,13 +164,30 @@ def read_export(spark: SparkSession, path: str, schema: ExportSchema, fmt: str =
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", multiline_csv).csv(path))
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline_csv)
+        parts = [bind_columns(reader.csv(files), schema) for files in _files_by_header(spark, path)]
+        return reduce(DataFrame.union, parts)
     else:
         raise ValueError(f"unsupported export format: {fmt}")
     return bind_columns(raw, schema)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files of an export, grouped by their header line.  Spark takes one
+    header for all files that it reads at once, but parts of an export may have
+    their columns in another order."""
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    if len(files) == 1:
+        return [files]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = pool.map(lambda file: tuple(spark.read.option("header", True).csv(file).columns), files)
+    groups: dict[tuple, list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:  # an empty part has none
+            groups.setdefault(header, []).append(file)
+    return list(groups.values())
+
+
 @dataclass(frozen=True)
 class CourseTables:
     """The typed inputs of one course."""
@@ -188,6 +215,16 @@ def load_course_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     )
 
 
+def load_course_exports(spark: SparkSession, submissions: str, course_structure: str, staff: str | Iterable[int] = (),
+                        fmt: str = "csv") -> CourseTables:
+    """The inputs of the feature job from files of any name.  `staff` is a list of
+    user ids, or the path of a staff export."""
+    accounts = (read_export(spark, staff, COURSE_STAFF, fmt) if isinstance(staff, str)
+                else spark.createDataFrame([(int(user),) for user in staff], "user_id bigint"))
+    return CourseTables(read_export(spark, submissions, SUBMISSIONS, fmt),
+                        read_export(spark, course_structure, COURSE_STRUCTURE, fmt), accounts)
+
+
 def _read_if_there(spark: SparkSession, path: str, columns: ExportSchema, fmt: str = "parquet") -> DataFrame | None:
     """A table that not every job needs, or None where the course has none."""
     try:

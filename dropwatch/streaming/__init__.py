@@ -1,9 +1,8 @@
 """Structured Streaming jobs over a landing folder of submission exports.
 
-Each export run drops new parquet files into a landing folder; the jobs
-read it with `readStream`, keep their progress in a checkpoint folder, and
-write every micro-batch into a `VersionedTable` with the batch id as the
-commit tag.  Spark logs a batch's input before running it and re-runs the
-same batch id after a failure, so a batch already committed is skipped:
-restarts neither lose nor re-apply rows.
+Each export run drops new Parquet files into a landing folder; the jobs read it
+with `readStream` and keep their progress in a checkpoint folder.  Every
+micro-batch appends the rows that it changed, with its number, to a Parquet folder,
+and readers take the newest row of each key.  Spark repeats a batch with the same
+number and the same input after a stop, so a repeated batch adds nothing new.
 """

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from dropwatch.functions import solves
 from dropwatch.operators import activity, features
 from dropwatch.operators.cleaning import clean_submissions
-from dropwatch.sources import VersionedTable
+from dropwatch.operators.sizing import cut_lineage
 from dropwatch.sources.exports import SUBMISSIONS, SUBMISSIONS_FULL, bind_columns
+from dropwatch.sources.runs import read_if_there
 
 STEP_DAY_KEYS = ["user_id", "day", "step_id"]
-# Replace accumulated deltas by one snapshot after this many batches.
-COMPACT_EVERY = 16
 
 
 def _source(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -31,21 +30,28 @@ def _run(df: DataFrame, fn, checkpoint_path: str, mode: str = "update"):
     return query
 
 
-def _tagged_append(table_path: str, keys: list[str] | None = None):
-    """A foreachBatch sink appending each batch once (tag = batch id).  With
-    `keys`, every COMPACT_EVERY batches the table is replaced by its latest
-    row per key, so reads never scan an unbounded list of deltas."""
+def _append_to(table_path: str):
+    """A sink that appends each batch with its number."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_path)
-        tag = f"batch-{batch_id}"
-        tags = table.tags()
-        if tag not in tags:
-            table.append(batch, tag=tag)
-        if keys and batch_id > 0 and batch_id % COMPACT_EVERY == 0 and f"{tag}-compact" not in tags:
-            table.replace(table.read_latest(keys), tag=f"{tag}-compact")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
     return write
 
 
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from its latest batch."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
+    return latest.select(*keys, *(F.col(f"v.{c}").alias(c) for c in values))
+
+
+def _per_day(steps: DataFrame) -> DataFrame:
+    """Daily counts of each learner from rows per learner, day and step."""
+    return (steps.where(F.col("user_id").isNotNull()).groupBy("user_id", "day")
+            .agg(F.sum("n_rows").cast("bigint").alias("n_submits"),
+                 F.count("step_id").cast("bigint").alias("n_tasks"),
+                 F.count(F.when(F.col("solved") == 1, F.col("step_id"))).cast("bigint").alias("n_solved_tasks")))
+
+
 def stream_daily_activity(spark: SparkSession, landing_dir: str, course_structure: DataFrame,
                           course_staff: DataFrame, first_course_day: dt.date, table_path: str,
                           checkpoint_path: str, files_per_batch: int = 8):
@@ -58,17 +64,12 @@ def stream_daily_activity(spark: SparkSession, landing_dir: str, course_structur
     counts = (clean.where(F.col("user_id").isNotNull()).groupBy(*STEP_DAY_KEYS)
               .agg(F.count("submission_id").alias("n_rows"),
                    F.max(solves().cast("int")).alias("solved")))
-    return _run(counts, _tagged_append(table_path, STEP_DAY_KEYS), checkpoint_path)
+    return _run(counts, _append_to(table_path), checkpoint_path)
 
 
 def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
-    """Daily counts from the streamed step-day state: the latest value of
-    each (learner, day, step), then counts per (learner, day)."""
-    latest = VersionedTable(spark, table_path).read_latest(STEP_DAY_KEYS)
-    return (latest.groupBy("user_id", "day")
-            .agg(F.sum("n_rows").cast("bigint").alias("n_submits"),
-                 F.count("step_id").cast("bigint").alias("n_tasks"),
-                 F.count(F.when(F.col("solved") == 1, F.col("step_id"))).cast("bigint").alias("n_solved_tasks")))
+    """Daily counts from the latest value of each (learner, day, step)."""
+    return _per_day(newest(spark.read.parquet(table_path), STEP_DAY_KEYS))
 
 
 def stream_learner_last_seen(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
@@ -79,146 +80,121 @@ def stream_learner_last_seen(spark: SparkSession, landing_dir: str, table_path:
     src = _source(spark, landing_dir, files_per_batch).where(F.col("user_id").isNotNull())
     agg = src.groupBy("user_id").agg(F.min("submission_time").alias("first_submission_time"),
                                      F.max("submission_time").alias("last_submission_time"),
-                                     F.count(F.lit(1)).alias("submissions"))
-    return _run(agg, _tagged_append(table_path, ["user_id"]), checkpoint_path)
+                                     F.count(F.lit(1)).cast("bigint").alias("submissions"))
+    return _run(agg, _append_to(table_path), checkpoint_path)
 
 
 def read_learner_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
-    out = VersionedTable(spark, table_path).read_latest(["user_id"])
-    return out.select("user_id", "first_submission_time", "last_submission_time",
-                      F.col("submissions").cast("bigint"))
+    return newest(spark.read.parquet(table_path), ["user_id"])
 
 
 def stream_hourly_submissions(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
                               lateness: str = "1 day", files_per_batch: int = 8):
     """Attempts per hour of submission time.  The watermark trails the
     latest submission time seen by `lateness`; rows older than that are
-    dropped.  Every batch writes the new counts of its hours, open ones too,
-    and the table has one row an hour, the latest, when the input ends."""
+    dropped.  Every batch appends the new counts of its hours, open ones too."""
     src = _source(spark, landing_dir, files_per_batch).withColumn(
         "event_time", F.timestamp_seconds("submission_time"))
     hourly = (src.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("submissions"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "submissions"))
-    query = _run(hourly, _tagged_append(table_path, ["window_start"]), checkpoint_path)
-    table = VersionedTable(spark, table_path)
-    if table.exists():
-        table.replace(table.read_latest(["window_start"]), tag=f"run-{query.runId}")
-    return query
+    return _run(hourly, _append_to(table_path), checkpoint_path)
+
+
+def read_hourly_submissions(spark: SparkSession, table_path: str) -> DataFrame:
+    return newest(spark.read.parquet(table_path), ["window_start", "window_end"])
 
 
 def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structure: DataFrame,
                            course_staff: DataFrame, first_course_day: dt.date, state_path: str,
                            features_path: str, checkpoint_path: str, window: int = 14, horizon: int = 14,
                            files_per_batch: int = 8):
-    """Keep the churn features current.
-
-    Each batch folds its cleaned rows into step-day partial counts and the
-    set of observed days (both small next to the raw attempts), then
-    revises only the feature rows that can change:
-
-    - learners with rows in the batch are recomputed from their step-day
-      counts;
-    - when the batch only appends observed days after all known ones, every
-      other learner gains the new rows and its last `horizon` rows get new
-      labels, so only that tail is recomputed, carrying the running solved
-      total and latest active day from the stored row before it;
-    - a batch that adds a day between known days renumbers the calendar,
-      and all learners are recomputed.
-
-    Revised rows are merged into the features table keyed by (user_id,
-    day); a restarted batch sees the same state and writes the same rows."""
+    """Keep the churn features current, without building the panel anew.
+
+    Each batch adds its cleaned rows, counted per learner, day and step, to
+    `state_path`.  A learner's feature rows can change from `horizon` observed days
+    before the earliest day that the batch touches: a day on which the learner has
+    new attempts, or one that nobody had worked on before, which concerns every
+    learner.  Only the rows from there on are computed.  Their running values
+    continue from the stored row before the first day that their frames read, so a
+    batch of one new day reads and writes the last weeks of the course, however long
+    it has run.  Both tables are partitioned by day."""
     src = _source(spark, landing_dir, files_per_batch)
-    steps = VersionedTable(spark, f"{state_path}/step_days")
-    days = VersionedTable(spark, f"{state_path}/days")
-    out = VersionedTable(spark, features_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if tag in out.tags():
-            return
         clean = clean_submissions(batch, course_structure, course_staff, first_course_day)
-        partial = activity.step_days(clean, include_null_users=True)
-        if f"{tag}-steps" not in steps.tags():
-            steps.append(partial, tag=f"{tag}-steps")
-        batch_days = clean.select("day").distinct()
-        known = days.read().where(F.col("batch_id") < batch_id).select("day") if days.exists() else None
-        added = batch_days if known is None else batch_days.join(known, "day", "left_anti")
-        first_added = added.agg(F.min("day")).first()[0]
-        last_known = known.agg(F.max("day")).first()[0] if known is not None else None
-        if first_added is not None and f"{tag}-days" not in days.tags():
-            days.append(added.withColumn("batch_id", F.lit(batch_id)), tag=f"{tag}-days")
-        calendar = activity.number_days(days.read().select("day"))
-        daily = _daily_from_steps(steps)
-        touched = partial.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        mine = daily.join(touched, "user_id", "left_semi")
-        revised = features.churn_features(activity.activity_panel(clean, calendar, mine), window, horizon)
-        if first_added is None:
-            out.append(revised, tag=tag)
+        _append_days(activity.step_days(clean, include_null_users=True).withColumn("batch", F.lit(batch_id)), state_path)
+        state = read_if_there(spark, state_path)
+        if state is None:
             return
-        others = daily.join(touched, "user_id", "left_anti")
-        if last_known is not None and first_added > last_known and out.exists():
-            tail = _tail_features(activity.activity_panel(clean, calendar, others), calendar, out,
-                                  first_added, window, horizon)
-        else:
-            tail = features.churn_features(activity.activity_panel(clean, calendar, others), window, horizon)
-        out.append(revised.unionByName(tail), tag=tag)
-        _compact(batch_id, tag, steps, out)
+        state = state.where(F.col("batch") <= batch_id)
+        stored = read_if_there(spark, features_path)
+        # One row per calendar day: its number, and whether this batch brought it.
+        days = state.groupBy("day").agg(F.min("batch").alias("since")).orderBy("day").collect()
+        numbers = {row.day: number for number, row in enumerate(days, 1)}
+        added = min((number for number, row in enumerate(days, 1) if row.since == batch_id), default=None)
+        calendar = F.broadcast(activity.number_days(spark.createDataFrame([(day,) for day in numbers], "day date")))
+        touched = (state.where((F.col("batch") == batch_id) & F.col("user_id").isNotNull()).join(calendar, "day")
+                   .groupBy("user_id").agg(F.min("day_number").alias("changed")))
+        if added is not None and stored is not None:
+            # All learners so far have a row on the last day that was known before.
+            known = max((row.day for row in days if row.since < batch_id), default=None)
+            everyone = stored.where(F.col("day") == F.lit(known)).select("user_id", F.lit(added).alias("changed")).distinct()
+            touched = touched.union(everyone).groupBy("user_id").agg(F.least(F.min("changed"), F.lit(added)).alias("changed"))
+        starts = cut_lineage(touched.select("user_id", F.greatest(F.col("changed") - horizon, F.lit(1)).alias("first_written"),
+                                            F.greatest(F.col("changed") - horizon - window + 1, F.lit(1)).alias("first_read")))
+        earliest = starts.agg(F.min("first_read")).first()[0]
+        if earliest is None:
+            return
+        since = days[earliest - 1].day
+        before = days[earliest - 2].day if earliest > 1 else since
+        daily = (_per_day(_summed(state.where(F.col("day") >= F.lit(since)))).join(calendar, "day").join(starts, "user_id")
+                 .where("day_number >= first_read"))
+        rows = _revised(daily, _carried(stored, starts, calendar, before), starts, calendar, window, horizon)
+        _append_days(rows.withColumn("batch", F.lit(batch_id)), features_path)
 
     return _run(src, refresh, checkpoint_path, mode="append")
 
 
-def _compact(batch_id: int, tag: str, steps: VersionedTable, out: VersionedTable) -> None:
-    """Every COMPACT_EVERY batches, fold the step-day deltas into one
-    snapshot of summed counts and replace the features by their latest row
-    per key."""
-    if batch_id == 0 or batch_id % COMPACT_EVERY:
-        return
-    if f"{tag}-compact" not in steps.tags():
-        folded = (steps.read().groupBy(*STEP_DAY_KEYS)
-                  .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))
-        steps.replace(folded, tag=f"{tag}-compact")
-    if f"{tag}-compact" not in out.tags():
-        out.replace(out.read_latest(["user_id", "day"]), tag=f"{tag}-compact")
-
-
-def _daily_from_steps(steps: VersionedTable) -> DataFrame:
-    folded = (steps.read().groupBy(*STEP_DAY_KEYS)
-              .agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved")))
-    return (folded.where(F.col("user_id").isNotNull()).groupBy("user_id", "day")
-            .agg(F.sum("n_rows").cast("bigint").alias("n_submits"),
-                 F.count("step_id").cast("bigint").alias("n_tasks"),
-                 F.count(F.when(F.col("solved") == 1, F.col("step_id"))).cast("bigint").alias("n_solved_tasks")))
+def _append_days(rows: DataFrame, path: str) -> None:
+    rows.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def _summed(state: DataFrame) -> DataFrame:
+    """Counts over all batches.  A repeated batch has equal rows, which count once."""
+    once = state.groupBy(*STEP_DAY_KEYS, "batch").agg(F.max("n_rows").alias("n_rows"), F.max("solved").alias("solved"))
+    return once.groupBy(*STEP_DAY_KEYS).agg(F.sum("n_rows").alias("n_rows"), F.max("solved").alias("solved"))
+
+
+def _carried(stored: DataFrame | None, starts: DataFrame, calendar: DataFrame, before: dt.date) -> DataFrame:
+    """Solved tasks and last active day of each learner on the day before the first
+    one read.  Learners without such a row start later."""
+    if stored is None:
+        return starts.select("user_id", F.lit(0).cast("long").alias("solved_before"), F.lit(None).cast("date").alias("active_before")).limit(0)
+    rows = (stored.where(F.col("day") >= F.lit(before)).join(calendar, "day").join(starts, "user_id")
+            .where("day_number = first_read - 1").select("user_id", "day", "solved_total", "days_offline", "batch"))
+    return newest(rows, ["user_id", "day"]).select("user_id", F.col("solved_total").alias("solved_before"),
+                                                   F.date_sub("day", F.col("days_offline")).alias("active_before"))
 
 
-def _tail_features(panel: DataFrame, calendar: DataFrame, stored: VersionedTable, first_added: dt.date,
-                   window: int, horizon: int) -> DataFrame:
-    """Features of the rows from `horizon` rows before the first appended
-    day on, for learners whose older rows cannot change.  Trailing frames
-    read `window - 1` more rows of context; the running solved total and
-    the latest active day continue from the stored row just before the
-    context."""
-    numbers = F.broadcast(calendar.select("day", "day_number"))
-    first_new = calendar.where(F.col("day") == F.lit(first_added)).select("day_number").first()[0]
-    write_start = first_new - horizon
-    ctx_start = write_start - (window - 1)
-    tail = panel.join(numbers, "day").where(F.col("day_number") >= F.lit(ctx_start))
-    before = calendar.where(F.col("day_number") == F.lit(ctx_start - 1)).select("day").first()
-    sums = features.window_sums(tail.drop("day_number"), window, horizon)
-    if before is not None:
-        prev = (stored.read_latest(["user_id", "day"]).where(F.col("day") == F.lit(before[0]))
-                .select("user_id", F.col("solved_total").alias("solved_before"),
-                        F.date_sub("day", F.col("days_offline")).alias("active_before")))
-        sums = (sums.join(prev, "user_id", "left")
-                .withColumn("solved_total", F.col("solved_total") + F.coalesce("solved_before", F.lit(0)))
-                .withColumn("last_active_day", F.coalesce("last_active_day", "active_before")))
-    rows = features.derive_features(sums, window)
-    return rows.join(numbers, "day").where(F.col("day_number") >= F.lit(write_start)).drop("day_number")
+def _revised(daily: DataFrame, carried: DataFrame, starts: DataFrame, calendar: DataFrame, window: int, horizon: int) -> DataFrame:
+    """Feature rows from `first_written` on, from the daily counts since `first_read`."""
+    counts = ["n_submits", "n_tasks", "n_solved_tasks"]
+    daily = daily.select("user_id", "day", *counts)
+    # A learner who was there before has rows from the first day read on, also when idle.
+    opening = (carried.join(starts, "user_id").join(calendar, F.col("day_number") == F.col("first_read"))
+               .select("user_id", "day", *(F.lit(0).cast("long").alias(c) for c in counts)))
+    daily = daily.union(opening).groupBy("user_id", "day").agg(*(F.sum(c).alias(c) for c in counts))
+    panel = activity.activity_panel(daily, calendar, daily)
+    sums = features.window_sums(panel, window, horizon).join(carried, "user_id", "left").withColumns({
+        "solved_total": F.col("solved_total") + F.coalesce("solved_before", F.lit(0)),
+        "last_active_day": F.coalesce("last_active_day", "active_before")})
+    rows = features.derive_features(sums.drop("solved_before", "active_before"), window)
+    return (rows.join(calendar.select("day", "day_number"), "day").join(starts, "user_id")
+            .where("day_number >= first_written").select(*features.FEATURE_COLUMNS))
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    """The refreshed features: each (user_id, day) row from its latest
-    revision."""
-    return VersionedTable(spark, features_path).read_latest(["user_id", "day"]).select(
-        "user_id", "day", "solved_total", "days_offline", "success_rate_14d", "avg_submits_14d", "target_14d")
+    """The refreshed features: the newest row of each learner and day."""
+    return newest(spark.read.parquet(features_path), ["user_id", "day"]).select(*features.FEATURE_COLUMNS)

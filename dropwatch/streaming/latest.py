@@ -1,58 +1,44 @@
-"""The latest-version submissions table, merged in batch or as a stream."""
+"""The latest-version submissions table, merged in batch or as a stream.
+
+The table is a Parquet folder that only grows: a merge appends the versions that
+it does not hold yet, and readers take the newest version of each submission.
+A merge reads two columns of the table and writes the new rows only.  Merging rows
+again, in any order or number of batches, changes nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropwatch.operators.audits import latest_versions
-from dropwatch.sources import VersionedTable
 from dropwatch.sources.exports import SUBMISSIONS_FULL, bind_columns
+from dropwatch.sources.runs import read_if_there
 
-# Compact the table into one snapshot after this many appended batches.
-COMPACT_EVERY = 16
-
-
-def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table: per submission_id the version with the greatest
-    exported_at over everything committed (merge on read)."""
-    return latest_versions(VersionedTable(spark, path).read())
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The version of each submission with the greatest `exported_at`."""
+    return latest_versions(spark.read.parquet(path))
 
-def merge_latest(rows: DataFrame, path: str, tag: str | None = None, compact: bool = True) -> None:
-    """Merge export rows into the latest-version table at `path`.
 
-    With `compact`, the table is replaced by the merged snapshot; otherwise
-    the batch's latest versions are appended and merged on read.  Either
-    way the result is the same whatever the order or grouping of batches,
-    and merging rows already merged changes nothing: an older exported_at
-    never replaces a newer one."""
-    table = VersionedTable(rows.sparkSession, path)
-    batch = latest_versions(rows)
-    if not table.exists():
-        table.replace(batch, tag=tag)
-    elif compact:
-        table.replace(latest_versions(table.read().unionByName(batch)), tag=tag)
-    else:
-        table.append(batch, tag=tag)
+def merge_latest(rows: DataFrame, path: str) -> None:
+    """Add the versions in `rows` that the table at `path` lacks."""
+    new, known = latest_versions(rows), read_if_there(rows.sparkSession, path)
+    if known is not None:
+        held = known.select("submission_id", F.col("exported_at").alias("held_at"))
+        new = new.join(held, (new.submission_id == held.submission_id) & (new.exported_at <= held.held_at), "left_anti")
+    new.write.mode("append").parquet(path)
 
 
 def stream_latest_submissions(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
                               files_per_batch: int = 8):
-    """Start the streaming upsert from `landing_dir` into `table_path` and
-    run it until the files present are processed (availableNow).  Returns
-    the finished StreamingQuery."""
+    """Merge the export files in `landing_dir` into the table until all files there
+    are processed.  A batch that Spark repeats after a stop adds only what is
+    missing.  Returns the finished StreamingQuery."""
     source = (spark.readStream.schema(SUBMISSIONS_FULL.ddl)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    typed = bind_columns(source, SUBMISSIONS_FULL)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_path)
-        tag = f"batch-{batch_id}"
-        if tag in table.tags():
-            return
-        merge_latest(batch, table_path, tag=tag, compact=(batch_id % COMPACT_EVERY == 0))
-
-    query = (typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
+    query = (bind_columns(source, SUBMISSIONS_FULL).writeStream
+             .foreachBatch(lambda batch, batch_id: merge_latest(batch, table_path))
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("submissions", "course_structure", "course_staff", "gradebook", "run_configs")
+TABLES = ("submissions", "course_structure", "course_staff", "gradebook", "run_configs", "run_log")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

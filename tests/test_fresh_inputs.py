@@ -11,7 +11,7 @@ from dropwatch.operators.logistic import fit_logistic_groups, logistic_scores
 from dropwatch.operators.metrics import grouped_roc_auc
 from dropwatch.params import CourseParams
 from dropwatch.plans import jobs
-from dropwatch.sources import VersionedTable
+from dropwatch.sources import read_days, read_table, write_days, write_table
 
 
 def test_features_see_exports_that_arrive_after_training(spark, sf001, scratch_dir):
@@ -27,6 +27,20 @@ def test_features_see_exports_that_arrive_after_training(spark, sf001, scratch_d
     assert after == jobs.build_churn_features(spark, sf001).count() > before
 
 
+def test_features_from_csv_files_in_parts(spark, sf001, scratch_dir):
+    """Parts of an export may differ in the order of their columns, and replies hold
+    line breaks, commas and quotes; staff come as a list."""
+    subs = spark.read.parquet(f"{sf001}/submissions.parquet").withColumn("reply", F.lit('made up, "quoted"\nreply\\'))
+    csv = lambda rows, name: rows.write.mode("append").option("header", True).option("escape", '"').csv(f"{scratch_dir}/{name}")
+    csv(subs.where("step_id % 2 = 0").coalesce(2), "attempts")
+    csv(subs.where("step_id % 2 = 1 or step_id is null").select(F.lit("x").alias("more"), *reversed(subs.columns)), "attempts")
+    csv(spark.read.parquet(f"{sf001}/course_structure.parquet"), "steps")
+    staff = [r.user_id for r in spark.read.parquet(f"{sf001}/course_staff.parquet").collect()]
+    got = jobs.churn_features_from_files(spark, f"{scratch_dir}/attempts", f"{scratch_dir}/steps", staff)
+    want = jobs.build_churn_features(spark, sf001)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
 def test_features_from_csv_exports_with_own_parameters(spark, sf001, scratch_dir):
     for name in ("submissions", "course_structure", "course_staff"):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.option("header", True).option("escape", '"').csv(
@@ -42,13 +56,29 @@ def test_features_from_csv_exports_with_own_parameters(spark, sf001, scratch_dir
 def test_a_stopped_write_leaves_the_earlier_table(spark, sf001, scratch_dir):
     path = f"{scratch_dir}/gradebook"
     rows = jobs.ingest_gradebook(spark, sf001, path).count()
-    table = VersionedTable(spark, path)
     with pytest.raises(Exception, match="stopped"):
-        table.replace(table.read().withColumn("total", F.raise_error(F.lit("stopped")).cast("double")))
-    assert table.read().count() == rows
+        write_table(read_table(spark, path).withColumn("total", F.raise_error(F.lit("stopped")).cast("double")), path)
+    assert read_table(spark, path).count() == rows
     assert jobs.ingest_gradebook(spark, sf001, path).count() == rows
 
 
+def test_an_empty_result_replaces_an_earlier_one(spark, scratch_dir):
+    rows = spark.createDataFrame([(1,)], "k int")
+    write_table(rows, f"{scratch_dir}/t")
+    write_table(rows.where("k > 1"), f"{scratch_dir}/t")
+    assert read_table(spark, f"{scratch_dir}/t").count() == 0
+
+
+def test_a_rerun_replaces_its_own_days_only(spark, scratch_dir):
+    days = [dt.date(2025, 10, d) for d in (1, 2, 3)]
+    frame = lambda rows: spark.createDataFrame(rows, "day date, k int")
+    asked = lambda *n: frame([(days[i], 0) for i in n])
+    path = f"{scratch_dir}/t"
+    write_days(frame([(days[0], 1), (days[1], 2), (days[1], 3), (days[2], 4)]), path, asked(0, 1, 2))
+    write_days(frame([(days[1], 5)]), path, asked(1, 2))
+    assert sorted(map(tuple, read_days(spark, path).select("day", "k").collect())) == [(days[0], 1), (days[1], 5)]
+
+
 def test_course_start_reaches_the_scan(spark, sf001):
     plan = jobs.clean_submissions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(submission_time" in plan

@@ -9,11 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dropwatch.operators import metrics, models
+from dropwatch.operators import boosting, forest, metrics, models
 from dropwatch.operators.logistic import fit_logistic_groups
-from dropwatch.plans import jobs, training
+from dropwatch.plans import configs, jobs, training
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources import VersionedTable
 
 FEATURES = ["days_offline", "solved_total", "success_rate_14d", "avg_submits_14d"]
 
@@ -99,7 +98,7 @@ def test_one_class_training_rows_are_rejected(spark):
 def test_hyperparameters_translate(spark):
     assert models.translate_params("CatBoost", {"iterations": 100.0, "depth": 4, "learning_rate": 0.1,
                                                 "random_state": 2023, "verbose": False}) == \
-        {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1, "seed": 2023}
+        {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1}
     with pytest.raises(ValueError):
         models.translate_params("RandomForest", {"iterations": 10})
 
@@ -108,7 +107,7 @@ def test_run_log_appends_one_record_per_run(spark, sf001, scratch_dir):
     path = os.path.join(scratch_dir, "run_log")
     a = jobs.train_and_log_run(spark, sf001, path).first()
     b = jobs.train_and_log_run(spark, sf001, path).first()
-    log = VersionedTable(spark, path).read().collect()
+    log = spark.read.parquet(path).collect()
     assert len(log) == 2 and a.run_id != b.run_id
     assert a.model_params == {"random_state": "2023", "verbose": "False"}
     assert a.model_name == "CatBoost" and list(a.features) == FEATURES
@@ -119,7 +118,7 @@ def test_failed_run_writes_nothing(spark, sf001, scratch_dir):
     p = CoursePipeline.from_dir(spark, sf001).with_params(checkpoint=dt.date(2025, 10, 14))
     with pytest.raises(ValueError):
         training.train_and_log_run(p, path)
-    assert not VersionedTable(spark, path).exists()
+    assert not os.path.exists(path)
 
 
 def test_run_config_verdicts(spark, sf001):
@@ -129,10 +128,78 @@ def test_run_config_verdicts(spark, sf001):
     assert got[101] is None
 
 
-def test_run_config_batch_resumes_without_duplicates(spark, sf001, scratch_dir):
-    first = {r.config_id for r in jobs.run_config_batch(spark, sf001, scratch_dir).collect()}
-    again = jobs.run_config_batch(spark, sf001, scratch_dir).collect()
+def test_run_config_batch_resumes_without_duplicates(spark, sf001, scratch_dir, monkeypatch):
+    """A batch that stops half way goes on with what is missing."""
+    tables = CoursePipeline.from_dir(spark, sf001).tables
     accepted = {r.config_id for r in jobs.validate_run_configs(spark, sf001).collect() if r.accepted}
-    assert first == accepted == {r.config_id for r in again}
-    log = VersionedTable(spark, os.path.join(scratch_dir, "run_log")).read()
-    assert log.count() == log.select("run_id").distinct().count()
+    results, log = os.path.join(scratch_dir, "results"), os.path.join(scratch_dir, "run_log")
+    wanted = tables.run_configs.where(F.col("config_id").isin(*sorted(accepted)[:4])).withColumn("log_run", F.lit(True))
+    evaluate, calls = training.train_and_evaluate, []
+
+    def stops_at_the_third(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return evaluate(*args, **kwargs)
+
+    monkeypatch.setattr(training, "train_and_evaluate", stops_at_the_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        configs.run_config_batch(spark, tables, wanted, results, log, parallelism=1)
+    monkeypatch.setattr(training, "train_and_evaluate", evaluate)
+    logged = spark.read.parquet(log).collect()
+    assert 2 <= len(logged) < 4
+    assert spark.read.parquet(results).count() == len(logged)
+    rows = configs.run_config_batch(spark, tables, wanted, results, log).collect()
+    assert sorted(r.config_id for r in rows) == sorted(accepted)[:4]
+    records = spark.read.parquet(log).collect()
+    assert len(records) == len({r.run_id for r in records}) == 4
+
+
+def test_run_config_reasons(spark, sf001):
+    """Made-up configurations, one for each reason."""
+    tables = CoursePipeline.from_dir(spark, sf001).tables
+    day, start = dt.date(2025, 12, 1), dt.date(2025, 9, 1)
+    first = jobs.observed_calendar(spark, sf001).where("day_number = 1").first().day
+    asked = [(1, "CatBoost", start, day, FEATURES, "target_14d"), (2, "Oracle", start, day, FEATURES, "target_14d"),
+             (3, "CatBoost", start, day, ["age"], "target_14d"), (4, "CatBoost", start, day, FEATURES, "target_7d"),
+             (5, "CatBoost", start, dt.date(2024, 1, 1), FEATURES, "target_14d"),
+             (6, "CatBoost", start, first, FEATURES, "target_14d")]
+    frame = spark.createDataFrame(asked, "config_id long, model_name string, first_course_day date, checkpoint date, "
+                                         "features array<string>, target string")
+    got = {r.config_id: r.reason for r in configs.validate_run_configs(tables, frame).collect()}
+    assert got == {1: None, 2: "unknown_model", 3: "unknown_feature", 4: "unknown_target", 5: "checkpoint_not_observed",
+                   6: "degenerate_training"}
+
+
+def test_a_forest_grows_until_its_leaves_are_pure():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 30, (800, 3))
+    x = np.unique(x, axis=0)
+    ones = rng.integers(0, 2, len(x)).astype(float)
+    settings = forest.DEFAULTS | {"featureSubsetStrategy": "all"}
+    tree = forest.grow_tree(x, np.ones(len(x)), ones, settings, rng)
+    node = np.zeros(len(x), dtype=int)
+    while (inner := np.flatnonzero(np.array(tree["below"])[node] >= 0)).size:
+        at = node[inner]
+        node[inner] = np.array(tree["below"])[at] + (x[inner, np.array(tree["inputs"])[at]] > np.array(tree["borders"])[at])
+    assert (np.array(tree["share"])[node] == ones).all()
+    shallow = forest.grow_tree(x, np.ones(len(x)), ones, settings | {"maxDepth": 2}, rng)
+    assert len(shallow["share"]) <= 7
+
+
+def test_boosted_trees_lower_the_loss_with_every_round():
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 12, (500, 3))
+    rows = rng.integers(1, 9, 500)
+    ones = rng.binomial(rows, 1 / (1 + np.exp(-(x[:, 0] - 6) * (x[:, 1] > 5))))
+    losses = []
+    for rounds in (1, 5, 25, 100):
+        bias, inputs, borders, leaves = boosting.grow_trees(x, rows, ones, boosting.DEFAULTS | {"maxIter": rounds, "maxDepth": 3})
+        odds = np.full(500, bias)
+        for tree in range(rounds):
+            leaf = np.zeros(500, dtype=int)
+            for i, border in list(zip(inputs, borders))[3 * tree:3 * tree + 3]:
+                leaf = leaf << 1 | (x[:, i] > border)
+            odds += leaves[8 * tree + leaf]
+        losses.append((rows * np.logaddexp(0, odds) - ones * odds).sum())
+    assert losses == sorted(losses, reverse=True) and losses[-1] < 0.8 * losses[0]

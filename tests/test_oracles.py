@@ -25,6 +25,9 @@ CASES = {
     "build_churn_features": sql.BUILD_CHURN_FEATURES_SQL,
     "churn_features_custom_window": sql.CHURN_FEATURES_CUSTOM_WINDOW_SQL,
     "churn_features_calendar_window": sql.CHURN_FEATURES_CALENDAR_WINDOW_SQL,
+    "churn_features_for_lesson_windows": sql.CHURN_FEATURES_FOR_LESSON_WINDOWS_SQL,
+    "common_wrong_answers": sql.COMMON_WRONG_ANSWERS_SQL,
+    "run_log_summary": sql.RUN_LOG_SUMMARY_SQL,
     "train_rows": sql.TRAIN_ROWS_SQL,
     "checkpoint_rows": sql.CHECKPOINT_ROWS_SQL,
     "daily_active_learners": sql.DAILY_ACTIVE_LEARNERS_SQL,

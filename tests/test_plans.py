@@ -7,9 +7,10 @@ from __future__ import annotations
 import os
 import re
 
+from dropwatch.operators import report
 from dropwatch.plans import jobs
 from dropwatch.plans.pipeline import CoursePipeline
-from dropwatch.sources import VersionedTable
+from dropwatch.sources import read_table
 
 
 def _plan(df) -> str:
@@ -36,7 +37,6 @@ def test_typed_export_and_report_writers(spark, sf001, scratch_dir):
     out = jobs.write_typed_export(spark, sf001, "course_structure", os.path.join(scratch_dir, "cs"))
     assert out.count() == jobs.ingest_course_structure(spark, sf001).count()
     path = os.path.join(scratch_dir, "report")
-    from dropwatch.operators import report
     report.write_report(jobs.risk_report(spark, sf001), path)
-    ranks = [r["rank"] for r in VersionedTable(spark, path).read().collect()]
+    ranks = [r["rank"] for r in read_table(spark, path).collect()]
     assert ranks == sorted(ranks) == list(range(1, len(ranks) + 1))

@@ -3,6 +3,7 @@ from the checkpoint gives the same result as one uninterrupted run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -57,7 +58,7 @@ def test_latest_submissions_stream_with_restart(spark, sf001, staged):
     _arrive(parts[2:], landing)
     sl.stream_latest_submissions(spark, landing, os.path.join(root, "t"), os.path.join(root, "ck"), files_per_batch=1)
     want = latest_versions(read_raw_submissions(spark, sf001))
-    assert _rows(sl.read_latest_table(spark, os.path.join(root, "t"))) == _rows(want)
+    assert _rows(sl.read_latest(spark, os.path.join(root, "t"))) == _rows(want)
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch_dir):
@@ -67,7 +68,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch_dir):
     sl.merge_latest(late, path)
     sl.merge_latest(early, path)
     sl.merge_latest(subs, path)
-    assert _rows(sl.read_latest_table(spark, path)) == _rows(latest_versions(subs))
+    assert _rows(sl.read_latest(spark, path)) == _rows(latest_versions(subs))
 
 
 def test_daily_activity_stream_equals_batch(spark, sf001, staged):
@@ -115,8 +116,7 @@ def test_hourly_stream_counts_only_rows_within_the_watermark(spark, sf001, stage
     _arrive(parts, landing)
     sa.stream_hourly_submissions(spark, landing, os.path.join(root, "hourly"), os.path.join(root, "ck"),
                                  files_per_batch=1)
-    from dropwatch.sources import VersionedTable
-    got = VersionedTable(spark, os.path.join(root, "hourly")).read()
+    got = sa.read_hourly_submissions(spark, os.path.join(root, "hourly"))
     total = read_raw_submissions(spark, sf001).count()
     assert got.where(F.col("submissions") <= 0).count() == 0
     assert got.agg(F.sum("submissions")).first()[0] <= total
@@ -130,27 +130,36 @@ def test_hourly_stream_has_the_hours_still_open(spark, sf001, staged):
         _arrive(arrived, landing)
         sa.stream_hourly_submissions(spark, landing, os.path.join(root, "hourly"), os.path.join(root, "ck"),
                                      lateness="3650 days", files_per_batch=1)
-    from dropwatch.sources import VersionedTable
-    got = VersionedTable(spark, os.path.join(root, "hourly")).read().select("window_start", "submissions")
+    got = sa.read_hourly_submissions(spark, os.path.join(root, "hourly")).select("window_start", "submissions")
     hour = F.date_trunc("hour", F.timestamp_seconds("submission_time"))
     known = read_raw_submissions(spark, sf001).where("submission_time is not null")
     assert _rows(got) == _rows(known.groupBy(hour.alias("window_start")).count())
 
 
-def test_compaction_keeps_results(spark, sf001, staged, monkeypatch):
-    monkeypatch.setattr(sa, "COMPACT_EVERY", 2)
-    root, parts = staged
-    landing = os.path.join(root, "landing")
-    _arrive(parts, landing)
+def test_a_later_batch_leaves_older_days_alone(spark, sf001, scratch_dir):
+    """One more day of attempts writes the last weeks only, and a repeated batch
+    changes nothing."""
+    subs = read_raw_submissions(spark, sf001)
     t = load_course_tables(spark, sf001)
     start = CourseParams().first_course_day
-    sa.stream_daily_activity(spark, landing, t.course_structure, t.course_staff, start,
-                             os.path.join(root, "daily"), os.path.join(root, "ck1"), files_per_batch=1)
-    sa.stream_feature_refresh(spark, landing, t.course_structure, t.course_staff, start,
-                              os.path.join(root, "state"), os.path.join(root, "features"),
-                              os.path.join(root, "ck2"), files_per_batch=1)
-    from dropwatch.sources import VersionedTable
-    assert any(tag.endswith("-compact") for tag in VersionedTable(spark, os.path.join(root, "daily")).tags())
-    p = CoursePipeline(t)
-    assert _rows(sa.read_daily_activity(spark, os.path.join(root, "daily"))) == _rows(p.daily)
-    assert _rows(sa.read_features(spark, os.path.join(root, "features"))) == _rows(p.features)
+    last = subs.agg(F.max("submission_time")).first()[0] - 86_400
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "features")
+
+    def refresh(checkpoint: str) -> None:
+        sa.stream_feature_refresh(spark, landing, t.course_structure, t.course_staff, start, os.path.join(scratch_dir, "state"),
+                                  out, os.path.join(scratch_dir, checkpoint), files_per_batch=100)
+
+    subs.where(F.col("submission_time") <= last).coalesce(1).write.mode("append").parquet(landing)
+    refresh("ck")
+    days = [r.day for r in CoursePipeline(t).calendar.orderBy("day").collect()]
+    subs.where(F.col("submission_time") > last).coalesce(1).write.mode("append").parquet(landing)
+    refresh("ck")
+    assert spark.read.parquet(out).where("batch = 1").agg(F.min("day")).first()[0] >= days[-16]
+    want = _rows(CoursePipeline(t).features)
+    assert _rows(sa.read_features(spark, out)) == want
+
+
+def test_a_repeated_batch_counts_once(spark):
+    rows = [(1, dt.date(2025, 10, 1), 5, 2, 1, 0)] * 2 + [(1, dt.date(2025, 10, 1), 5, 3, 0, 1)]
+    state = spark.createDataFrame(rows, "user_id long, day date, step_id long, n_rows long, solved int, batch int")
+    assert [(r.n_rows, r.solved) for r in sa._summed(state).collect()] == [(5, 1)]
