@@ -134,8 +134,8 @@ def _choose_prefix(tokens: np.ndarray, rarity: np.ndarray, seen: np.ndarray,
     wanted = min(range(1, min(MAX_SHARED, n - base) + 1),
                  key=lambda k: entries[base + k - 1] * (1 + VERIFY_COST / k))
     prefix = tokens[order[:base + wanted]]
-    return (wanted, prefix.astype(np.int64), _sketch(prefix, 8 * len(prefix), PREFIX_BITS, parity=False),
-            _sketch(tokens, 2 * n, PARITY_BITS, parity=True))
+    return (wanted, prefix.astype(np.int64), _sketch(prefix, 4 * len(prefix), PREFIX_BITS, parity=False),
+            _sketch(tokens, n, PARITY_BITS, parity=True))
 
 
 def _sketch(tokens: np.ndarray, bits: int, most: int, parity: bool) -> bytes:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from dropwatch.llm import jaccard_join
+from dropwatch.llm import components, jaccard_join
 from dropwatch.llm.jaccard_join import shingle_set, similar_groups
 
 
@@ -51,6 +51,22 @@ def test_groups_equal_brute_force(documents, prose, monkeypatch, size, threshold
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(shingle_set(t, size)) for i, t in rows}
 
 
+@pytest.mark.parametrize("links_per_task", [2_000_000, 0])
+def test_components_reach_the_smallest_node(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    rng = random.Random(3)
+    chain = [(k, k + 1) for k in range(100, 160)]
+    links = [(rng.randrange(400, 700), rng.randrange(400, 700)) for _ in range(220)] + [(5, 5), (160, 7)] + chain
+    low = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in low:
+        for a, b in links:
+            if a != b:
+                low[a] = low[b] = min(low[a], low[b])
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
+    assert {r.node: r.component for r in got} == low and len(got) == len(low)
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_odd_rows(documents):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, None), (3, "a b c d")]
     got = sorted(((r.doc_id, r.component_id) for r in similar_groups(documents(rows), 3, 0.9).collect()), key=str)
