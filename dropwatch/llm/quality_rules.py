@@ -1,9 +1,10 @@
 """Document quality: word and line rules, and models of words and characters.
 
 Spark counts every word of all documents, and the character 4-grams of every
-language.  The word model grows with the corpus; the size of the character
-model does not depend on it, since bytes fall into 64 classes and modified
-Kneser-Ney smoothing covers what was not seen.  A document whose perplexity
+language.  Both models take the discounts of modified Kneser-Ney smoothing, and
+tasks hold them as sorted arrays of hashes.  The word model grows with the corpus;
+the size of the character model does not depend on it, since bytes fall into 64
+classes.  A document whose perplexity
 under either model is far outside its language's usual band is rejected: above
 it are garbled and shouted texts, below it repetitive ones.
 """
@@ -71,7 +72,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for texts in text_slices(batch.column(1)):
                 codes, doc = gram_codes(texts)
                 own = langs[texts.row:texts.row + len(texts)]
-                for lang in set(own):
+                for lang in set(own[np.unique(doc)]):  # languages with any text
                     grams, n = np.unique(codes[(own == lang)[doc]], return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams,
                                                       "n": n.astype(np.int64)})
@@ -109,8 +110,26 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _discounts(of: np.ndarray) -> np.ndarray:
+    """What smoothing takes from counts of 0, 1, 2, and 3 or more, when `of` entries
+    were seen once, twice, three and four times."""
+    y = of[0] / max(of[0] + 2 * of[1], 1)
+    return np.array([0, *(np.clip(k - (k + 1) * y * of[k] / max(of[k - 1], 1), 0.1, k) for k in (1, 2, 3))])
+
+
+def smoothed_words(words: DataFrame) -> DataFrame:
+    """`words` with the log of their discounted count.  What the discounts take is
+    dealt out evenly, so words that were seen once stay possible."""
+    seen = words.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)), F.count(F.lit(1)).alias("all")).first()
+    taken = _discounts(np.array(seen[:4], dtype=np.float64))
+    share = taken @ [0, seen.n1, seen.n2, seen["all"] - seen.n1 - seen.n2] / max(seen["all"], 1)
+    discount = F.when(F.col("n") == 1, float(taken[1])).when(F.col("n") == 2, float(taken[2])).otherwise(float(taken[3]))
+    return words.withColumn("log_n", F.log(F.col("n") - discount + float(share)))
+
+
 def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, in order, and log counts of the most frequent words, at most `most`."""
+    """Keys, in order, and smoothed log counts of the most frequent words, at most
+    `most`."""
     sizes = sorted(((r.n, r["count"]) for r in words.groupBy("n").count().collect()), reverse=True)
     least, room = float("inf"), most
     for n, size in sizes:
@@ -119,9 +138,9 @@ def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.nda
             break
         least = n
     table = words.where(F.col("n") >= F.lit(float(least))).toArrow()
-    keys, counts = (table[c].to_numpy() for c in ("word", "n"))
+    keys, logs = (table[c].to_numpy() for c in ("word", "log_n"))
     order = np.argsort(keys)
-    return keys[order], np.log(counts[order]).astype(np.float32)
+    return keys[order], logs[order].astype(np.float32)
 
 
 @dataclass
@@ -165,9 +184,7 @@ def _smoothed(codes: np.ndarray, counts: np.ndarray, contexts: int) -> tuple[np.
     """Discounted probabilities of the seen n-grams, and what each context has
     left for the lower order.  An unseen context leaves everything."""
     of = np.array([np.count_nonzero(counts == k) for k in range(1, 5)], dtype=np.float64)
-    y = of[0] / max(of[0] + 2 * of[1], 1)
-    discounts = np.array([0, *(np.clip(k - (k + 1) * y * of[k] / max(of[k - 1], 1), 0.1, k) for k in (1, 2, 3))])
-    taken = discounts[np.minimum(counts, 3).astype(np.int64)]
+    taken = _discounts(of)[np.minimum(counts, 3).astype(np.int64)]
     context = codes >> _BITS
     total = np.bincount(context, counts, contexts)
     rest = np.where(total > 0, np.bincount(context, taken, contexts) / np.maximum(total, 1), 1.0)
@@ -238,7 +255,7 @@ def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH, word_band: t
     grams = count_grams(docs).toPandas()
     models = spark.sparkContext.broadcast(
         {lang: LanguageModel.from_counts(own.gram.to_numpy(), own.n.to_numpy()) for lang, own in grams.groupby("lang")})
-    words = cut_lineage(count_words(docs))
+    words = smoothed_words(cut_lineage(count_words(docs)))
     known = spark.sparkContext.broadcast(frequent_words(words, frequent))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -250,7 +267,7 @@ def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH, word_band: t
                 own = langs[texts.row:texts.row + len(texts)]
                 codes, doc = gram_codes(texts)
                 logs = np.zeros(len(codes))
-                for lang in set(own):
+                for lang in set(own[np.unique(doc)]):
                     at = (own == lang)[doc]
                     logs[at] = models.value[lang].log_probabilities(codes[at])
                 mean = -_per_text(logs, texts.offsets) / np.maximum(np.diff(texts.offsets), 1)
@@ -278,7 +295,7 @@ def quality_report(docs: DataFrame, band_width: float = BAND_WIDTH, word_band: t
                                             "log_counts double, rare array<long>")
                          .withColumn("base_failed", failed).withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
-            .groupBy("row").agg(F.sum(F.log("n")).alias("rare_log_counts")))
+            .groupBy("row").agg(F.sum("log_n").alias("rare_log_counts")))
     totals = scored.groupBy("lang").agg(F.log(F.sum("n_words")).alias("log_total"))
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     per_word = F.col("log_total") - log_counts / F.col("n_words")
