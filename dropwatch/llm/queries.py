@@ -16,9 +16,10 @@ from dropwatch.llm.nearest_vectors import nearest_vectors
 from dropwatch.llm.quality_rules import quality_report
 from dropwatch.llm.repeated_passages import repeated_passages
 from dropwatch.llm.secret_scan import scan_secrets
-from dropwatch.llm.sharding import shuffled_shards
+from dropwatch.llm.sharding import shuffled_shards, write_shards
 from dropwatch.llm.token_counts import with_token_counts
 from dropwatch.llm.toxicity import train_toxicity, training_texts, with_toxicity
+from dropwatch.plans.jobs import output_root
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
@@ -49,9 +50,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document in a shuffled order for training."""
+    """Write all documents in a shuffled order for training, and return the shard
+    and slot of each."""
     text = F.coalesce("text", F.lit(""))
-    return shuffled_shards(_documents(spark, data_dir), SHARDS).select(
+    sharded = shuffled_shards(_documents(spark, data_dir), SHARDS)
+    return write_shards(sharded, f"{output_root(spark)}/shards").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

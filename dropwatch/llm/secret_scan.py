@@ -1,6 +1,7 @@
 """Credentials left in texts, with a random forest against false alarms.
 
-Every long run of letters and digits is a candidate.  The forest tells secrets
+Every long run of letters and digits is a candidate, and so is a short value that
+is assigned to a telling name.  The forest tells secrets
 from part numbers, card numbers and shouted words by the length of the run, how
 often its kind of character changes, how much of it is made of common words,
 the path of the text, and the words before it.
@@ -24,6 +25,12 @@ FEATURES = ["length", "changes", "common", "sample_path", "named", "assigned"]
 _RUN = "[A-Za-z0-9+/_-]"
 # A whole run of sixteen characters or more, with a digit or two capitals among them.
 _CANDIDATE = f"(?<!{_RUN})(?=[A-Za-z+/_-]*(?:[0-9]|[A-Z]{_RUN}*[A-Z])){_RUN}{{16,}}"
+# A shorter value with letters and digits, right after a telling name and a sign.
+_SHORT = ("(?<=(?i:passw|passwd|password|passphrase|pwd|secret|token|key|auth|credential|credentials)[\"']{0,1}[=:][\"' ]{0,2})"
+          "(?=[^\\s\"'&,;]*[0-9])(?=[^\\s\"'&,;]*[A-Za-z])[^\\s\"'&,;]{6,}")
+_CANDIDATE = f"(?:{_CANDIDATE}|{_SHORT})"
+# The end of the word before, where it assigns something to a name.
+_ASSIGNED_NAME = "[A-Za-z_-]{1,15}[\"']?[=:][\"']?$"
 # What lies between a candidate and the one before it, and the candidate.
 _LEAD_AND_CANDIDATE = f"(?s)\\G(.*?)({_CANDIDATE})"
 _NAMES = "(?i)(passw|pwd|secret|token|api|key|auth|credential)"
@@ -46,7 +53,10 @@ def secret_candidates(docs: DataFrame, dictionary: list[str], path: str = "sourc
     words = docs.select("doc_id", place.alias("path"), F.split("text", r"\s+").alias("words"))
     zipped = F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"),
                           F.concat(F.array(F.lit(""), F.lit("")), "words").alias("earlier"))
-    found = words.select("doc_id", "path", F.explode(F.filter(zipped, lambda w: w["word"].rlike(_CANDIDATE))).alias("w"))
+    named = F.transform(zipped, lambda w: w.withField("word", F.when(
+        w["before"].rlike(_ASSIGNED_NAME), F.concat(F.regexp_extract(w["before"], _ASSIGNED_NAME, 0), F.lit(" "), w["word"]))
+        .otherwise(w["word"])))
+    found = words.select("doc_id", "path", F.explode(F.filter(named, lambda w: w["word"].rlike(_CANDIDATE))).alias("w"))
     part = lambda group: F.regexp_extract_all("w.word", F.lit(_LEAD_AND_CANDIDATE), F.lit(group))
     pairs = F.arrays_zip(part(1).alias("lead"), part(2).alias("value"))
     found = found.select("doc_id", "path", "w", F.posexplode(pairs).alias("place", "pair"))
@@ -100,9 +110,11 @@ def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None, path: str =
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """`docs` with every secret of a document replaced in its text by `MASK`,
-    longer ones first.  Rows and columns stay as they are."""
+    longer ones first.  Rows and columns stay as they are.  Documents without an id
+    lose the secrets of all of them."""
     sized = F.struct(F.length("value").alias("length"), "value")
-    values = secrets.where("doc_id is not null").groupBy("doc_id").agg(F.sort_array(F.collect_set(sized), False).alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(MASK)))
-    return (docs.join(small_side(values), "doc_id", "left").withColumn("text", F.coalesce(masked, "text"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    values = small_side(secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(sized), False).alias("secrets")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    masked = F.aggregate("secrets", F.col("row.text"), lambda text, s: F.replace(text, s["value"], F.lit(MASK)))
+    return (rows.join(values, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+            .withColumn("row", F.col("row").withField("text", F.coalesce(masked, "row.text"))).select("row.*"))

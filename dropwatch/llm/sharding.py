@@ -12,7 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropwatch.operators.sizing import BROADCAST_MAX_ROWS
+
 BUCKET_BYTES = 16 << 20
+MOST_TASKS = 20_000  # of the second pass; larger tables have several buckets a task
 
 
 def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -20,23 +23,27 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     from 0) and `slot` (long), its place in the shard's random order.  Slots
     are gapless and shard sizes differ by one row at most.
 
-    The same seed and table give the same order, also when a lost task runs
-    again.  Rows are scattered by `doc_id`, or by their text where that is null,
-    so copies of a row share a bucket and must fit in memory.  Null texts count as empty.  Older `shard` and
-    `slot` columns are replaced."""
+    The same seed and table give the same order, under any session settings and
+    when a lost task runs again.  Rows are scattered by `doc_id` and text, so only
+    copies of a whole document share a bucket; their order among each other is open.
+    Null texts count as empty.  Older `shard` and `slot` columns are replaced."""
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = math.ceil(total / bucket_bytes) or 1
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    draw = F.xxhash64(F.lit(seed), key, F.col("doc_id").isNull())
-    bucket = F.pmod(draw, F.lit(buckets))
-
-    before = _rows_before(docs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("members")))
-    row = F.struct(draw.alias("draw"), *(F.col(f"`{c}`") for c in docs.columns))
-    scattered = docs.select(bucket.alias("bucket"), row.alias("row"))
-    mixed = (scattered.groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-             .join(before, "bucket")
-             .select("before", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("at", "row")))
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.coalesce("text", F.lit("")))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    scattered = docs.select(F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"), draw.alias("draw"), row.alias("row"))
+    before = _rows_before(scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")))
+
+    # `shuffle` draws one stream of random numbers a task: tasks and the order of
+    # their buckets must not depend on the session.  Rows are shuffled by their place
+    # in the order of draws, since not every column can be compared.
+    held = (scattered.repartition(min(buckets, MOST_TASKS), "bucket").groupBy("bucket")
+            .agg(F.collect_list(F.struct("draw", "row")).alias("rows")).sortWithinPartitions("bucket"))
+    draws = F.transform("rows", lambda r, i: F.struct(r["draw"].alias("draw"), i.alias("at")))
+    order = F.shuffle(F.sort_array(draws), F.lit(seed))
+    mixed = (held.select("bucket", "rows", order.alias("order")).join(F.broadcast(before) if buckets <= BROADCAST_MAX_ROWS else before, "bucket")
+             .select("before", F.posexplode(F.transform("order", lambda o: F.get("rows", o["at"])["row"])).alias("at", "row")))
     place: Column = F.col("before") + F.col("at")
     return mixed.select(*(F.col(f"row.`{c}`") for c in docs.columns), (place % shards).cast("int").alias("shard"),
                         F.floor(place / shards).alias("slot"))
@@ -54,8 +61,9 @@ def _rows_before(sizes: DataFrame, block: int = 1000) -> DataFrame:
             .select("bucket", (F.col("start") + F.coalesce(F.sum("members").over(lower), F.lit(0))).alias("before")))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard.  Files hold consecutive
-    slots in order; a large shard has several, so no task writes all of it."""
-    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.mode("errorifexists").partitionBy("shard").parquet(path))
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one folder of Parquet files per shard, and return the table as written.
+    Every task writes its own buckets, in the order of their slots, so nothing is
+    shuffled again and no task writes all of a shard."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
