@@ -165,10 +165,11 @@ def _postings(classes: DataFrame) -> DataFrame:
 
 
 def _plausible_links(postings: DataFrame, threshold: float, forest: bool) -> DataFrame:
-    """Links between different components that some posting list suggests.  A
-    list longer than a block is dealt out in pairs of blocks, so that no task
-    holds all of it.  With `forest`, a link between documents that the list
-    connects already is left out."""
+    """Links (`a`, `b`) between different components that some posting list
+    suggests.  A list longer than a block is dealt out in pairs of blocks, so that
+    no task holds all of it.  With `forest`, a link between documents that the list
+    connects already is left out, and a row with the list's token as `a` and a null
+    `b` says so."""
     blocks = F.ceil(F.col("members") / LIST_BLOCK).cast("int")
     dealt = (postings.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -177,7 +178,7 @@ def _plausible_links(postings: DataFrame, threshold: float, forest: bool) -> Dat
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[tuple[int, int]] = set()
         for members in _lists(batches):
-            fresh = [pair for pair in _links_of_list(members, threshold, forest) if pair not in given]
+            fresh = [pair for pair in dict.fromkeys(_links_of_list(members, threshold, forest)) if pair not in given]
             given = given if len(given) < 200_000 else set()
             given.update(fresh)
             if fresh:
@@ -205,7 +206,7 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def _links_of_list(rows: list[tuple], threshold: float, forest: bool) -> Iterator[tuple[int, int]]:
+def _links_of_list(rows: list[tuple], threshold: float, forest: bool) -> Iterator[tuple[int, int | None]]:
     """Pairs that size, shared prefix tokens and parity allow.  Rows come in
     order of size."""
     split = rows[0][1] != rows[0][2]
@@ -229,7 +230,10 @@ def _links_of_list(rows: list[tuple], threshold: float, forest: bool) -> Iterato
             doc_i, n_i, wanted_i, level_i, own_i, component_i, length_i, bits_i, parity_i = seen[i]
             if n_i < threshold * n - 1e-9:
                 break
-            if component == component_i or split and own == own_i or forest and find(i) == find(j):
+            if component == component_i or split and own == own_i:
+                continue
+            if forest and find(i) == find(j):
+                yield rows[0][0], None
                 continue
             least = min(wanted, wanted_i)
             if level > least or level_i > least:
@@ -294,10 +298,13 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Da
     postings = cut_lineage(_postings(known.join(classes, ["doc_id", *key], "left_semi")
                                      .dropDuplicates(["doc_id", *key])))
 
-    tried = cut_lineage(_plausible_links(postings.withColumn("component", F.col("doc_id")), threshold, forest=True))
+    suggested = cut_lineage(_plausible_links(postings.withColumn("component", F.col("doc_id")), threshold, forest=True))
+    tried = suggested.where("b is not null")
+    # All links of the other lists have been tried.
+    crowded = small_side(suggested.where("b is null").select(F.col("a").alias("token")))
     links = cut_lineage(_verified(tried, docs, size, threshold))
     found = connected_components(links)
-    labelled = (postings.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = (postings.join(crowded, "token", "left_semi").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
     rest = cut_lineage(_plausible_links(labelled, threshold, forest=False).join(tried, ["a", "b"], "left_anti"))
     links = links.union(_verified(rest, docs, size, threshold)).union(same_text)
