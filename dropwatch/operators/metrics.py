@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dropwatch.operators.sizing import cut_lineage
 
 RANGES = 64
+BINS_PER_STEP = 256  # of the log-odds
 
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label", by: tuple = ()) -> DataFrame:
@@ -85,16 +86,26 @@ def grouped_roc_auc(scored: DataFrame, by: list[str], score: str = "score", labe
     return agg.select(*by, _auc_expr().alias("roc_auc"), "n_pos", "n_neg")
 
 
-def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 4096) -> DataFrame:
-    """One row: roc_auc from scores cut into `bins` ranges at approximate
-    quantiles, pairs inside one range counting as ties; n_pos and n_neg
-    exact.  The error is at most half the share of (positive, negative)
-    pairs that fall into a common range, so equal-frequency ranges keep
-    it far below 1% for large inputs; one pass plus a quantile sketch."""
-    typed = cut_lineage(scored.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label")))
-    cuts = sorted(set(typed.approxQuantile("score", [i / bins for i in range(1, bins)], 1.0 / (4 * bins))))
-    binned = _bucketize(typed, "score", cuts, "bin")
-    return roc_auc(binned, "bin", "label")
+def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label", error: float = 0.01) -> DataFrame:
+    """One row: roc_auc within a relative `error`, and exact n_pos and n_neg.
+
+    One pass counts both labels in a histogram that tasks build for themselves and
+    Spark adds up.  Its bins are narrow where scores crowd, near 0 and 1.  Pairs in a
+    common bin count as ties, so they also tell how far the result can be off; where
+    that is more than `error`, the exact query runs."""
+    s = F.col(score).cast("double")
+    place = (F.when(s <= 0, -1000 - F.log1p(-s)).when(s >= 1, 1000 + F.log(s)).otherwise(F.log(s / (1 - s))))
+    bins = scored.groupBy(F.floor(BINS_PER_STEP * place).alias("bin")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    below = F.coalesce(F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    found = (bins.withColumn("below", below)  # the number of bins does not depend on that of scores
+             .agg(F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("num"), F.sum("pos").alias("n_pos"),
+                  F.sum("neg").alias("n_neg"), F.sum(F.col("pos") * F.col("neg") / 2).alias("open")).first())
+    if found.num and found.open > error * (found.num - found.open):
+        return roc_auc(scored, score, label)
+    n_pos, n_neg = found.n_pos or 0, found.n_neg or 0
+    auc = found.num / (n_pos * n_neg) if n_pos and n_neg else None
+    return scored.sparkSession.createDataFrame([(auc, n_pos, n_neg)], "roc_auc double, n_pos bigint, n_neg bigint")
 
 
 def _bucketize(df: DataFrame, col: str, cuts: list[float], out: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dropwatch.operators import metrics
 from dropwatch.plans import jobs
 from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources.exports import CourseTables
@@ -48,6 +50,19 @@ def test_approx_top_steps_cover_heavy_hitters(spark, sf01):
     assert heavy <= {r.step_id for r in got}
 
 
+@pytest.mark.parametrize("spread", [1.0, 1e-9])
+def test_approx_roc_auc_of_crowded_scores(spark, spread):
+    """Scores that share a bin are ranked exactly."""
+    rng = np.random.default_rng(2)
+    label = rng.integers(0, 2, 3000)
+    score = 0.4 + spread * 0.1 * (rng.normal(size=3000) + label)
+    rows = spark.createDataFrame([(float(s), int(y)) for s, y in zip(score, label)], "score double, label int")
+    exact, approx = metrics.roc_auc(rows).first(), metrics.approx_roc_auc(rows).first()
+    assert approx.roc_auc == pytest.approx(exact.roc_auc, rel=0.01) and 0.6 < exact.roc_auc < 0.95
+    assert metrics.approx_roc_auc(rows.where("label = 1")).first().roc_auc is None
+    assert tuple(metrics.approx_roc_auc(rows.where("false")).first()) == (None, 0, 0)
+
+
 def test_approx_roc_auc_within_one_percent(spark, sf01):
     exact = jobs.roc_auc(spark, sf01).first()
     approx = jobs.approx_roc_auc(spark, sf01).first()

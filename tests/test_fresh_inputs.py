@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def test_course_start_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(submission_time" in plan
 
 
+def test_overshooting_steps_are_halved(spark):
+    """From a far start, plain Newton steps of this fit run away."""
+    rows = spark.createDataFrame([(1, float(x), int(x + e > 0)) for x in range(-20, 21) for e in (-3, 0, 3)], "g int, x double, y int")
+    near = fit_logistic_groups(rows, ["x"], "y", "g")[1]
+    far = fit_logistic_groups(rows, ["x"], "y", "g", start=np.array([4.0, -9.0]))[1]
+    assert far[0] == pytest.approx(near[0], rel=1e-6) and far[1] == pytest.approx(near[1], abs=1e-6)
+    with pytest.raises(ArithmeticError, match="g 1"):
+        fit_logistic_groups(rows, ["x"], "y", "g", max_iter=2)
+
+
 def test_checkpoint_with_one_label_has_no_model(spark):
     days = [dt.date(2025, 10, 1), dt.date(2025, 10, 2)]
     rows = spark.createDataFrame([(days[0], float(x), 0) for x in range(5)]
