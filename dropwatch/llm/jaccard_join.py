@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.llm.components import connected_components
+from dropwatch.llm.sums import TOTAL, added_up, packed
 from dropwatch.llm.text_scan import TextSlice, mix, text_slices
 from dropwatch.operators.sizing import cut_lineage, small_side
 
@@ -41,28 +42,20 @@ _LOWER_CASE = {c: c + 32 for c in range(0x41, 0x5B)}
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
     """Occurrences of every word in the whole table, in a fixed number of
-    cells.  Each task sends one array, and a second layer of tasks adds them
-    up.  Words share cells, so counts are upper bounds; they only set the
+    cells.  Words share cells, so counts are upper bounds; they only set the
     order in which tokens are looked at."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(COUNTERS, dtype=np.uint32)
+        cells = np.zeros(COUNTERS)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 cell = texts.lowered().word_hashes & np.uint64(COUNTERS - 1)
-                cells += np.bincount(cell.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()]})
+                cells += np.bincount(cell.astype(np.int64), minlength=COUNTERS)
+        yield packed(cells)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(COUNTERS, dtype=np.uint32)
-        for batch in batches:
-            for part in batch.column(0):
-                cells += np.frombuffer(part.as_buffer(), dtype=np.uint32)
-        yield pa.RecordBatch.from_pydict({"cells": [cells.tobytes()]})
-
-    partial = docs.select("text").mapInArrow(count, "cells binary")
-    merged = partial.repartition(8).mapInArrow(add, "cells binary").collect()
-    return np.sum([np.frombuffer(r.cells, dtype=np.uint32) for r in merged], axis=0, dtype=np.uint64)
+    if docs.isEmpty():
+        return np.zeros(COUNTERS, np.float32)
+    return added_up(docs.select("text").mapInArrow(count, TOTAL))
 
 
 def _distinct_tokens(texts: TextSlice, size: int, frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
