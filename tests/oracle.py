@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("submissions", "course_structure", "course_staff", "gradebook", "run_configs", "run_log")
+TABLES = ("submissions", "course_structure", "course_staff", "gradebook", "run_configs", "run_log", "documents", "benchmark",
+          "embeddings")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
