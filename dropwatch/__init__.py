@@ -2,7 +2,7 @@
 
 Turns a course's submission exports into a gap-filled learner-by-day
 activity panel, rolling engagement features and a churn label, trains
-and evaluates churn classifiers with MLlib, and produces a ranked
+and evaluates churn classifiers, and produces a ranked
 at-risk report, course dashboards, cleaning audits and streaming
 refreshes.  Every job is a lazy DataFrame plan over the input tables.
 """

@@ -80,9 +80,10 @@ def active_learners(clean: DataFrame) -> DataFrame:
 
 
 def activity_panel(clean: DataFrame, calendar: DataFrame | None = None,
-                   daily: DataFrame | None = None) -> DataFrame:
+                   daily: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Gap-filled panel: for each learner, one row per observed day from the
-    learner's first day on, with the day's counts or zeros.
+    learner's first day on, with the day's counts or zeros.  With `by`, every value
+    of these columns has a calendar of its own, and learners are told apart by it.
 
     Each active day i of a learner whose next active day is j covers the
     observed days i .. j-1 (the last one covers i .. n), so the explode
@@ -91,21 +92,21 @@ def activity_panel(clean: DataFrame, calendar: DataFrame | None = None,
     daily = daily_activity(clean) if daily is None else daily
     # The calendar has one row per distinct date, so its size is bounded by
     # the span of days covered, not by the number of attempts.
-    cal = F.broadcast(calendar)
-    active = daily.join(cal, "day", "inner")
-    w = Window.partitionBy("user_id").orderBy("day_number")
+    cal = F.broadcast(calendar) if not by else calendar
+    active = daily.join(cal, [*by, "day"], "inner")
+    w = Window.partitionBy(*by, "user_id").orderBy("day_number")
     spans = active.withColumn(
         "span_end", F.coalesce(F.lead("day_number").over(w) - F.lit(1), F.col("last_day_number")))
     exploded = spans.select(
-        "user_id", "day_number", "n_submits", "n_tasks", "n_solved_tasks",
+        *by, "user_id", "day_number", "n_submits", "n_tasks", "n_solved_tasks",
         F.explode(F.sequence(F.col("day_number"), F.col("span_end"))).alias("panel_number"))
     same = F.col("panel_number") == F.col("day_number")
     zero = F.lit(0).cast("bigint")
     filled = exploded.select(
-        "user_id",
+        *by, "user_id",
         F.col("panel_number").alias("day_number"),
         F.when(same, F.col("n_submits")).otherwise(zero).alias("n_submits"),
         F.when(same, F.col("n_tasks")).otherwise(zero).alias("n_tasks"),
         F.when(same, F.col("n_solved_tasks")).otherwise(zero).alias("n_solved_tasks"))
-    return (filled.join(cal.select("day", "day_number"), "day_number", "inner")
-            .select("user_id", "day", "n_submits", "n_tasks", "n_solved_tasks"))
+    return (filled.join(cal.select(*by, "day", "day_number"), [*by, "day_number"], "inner")
+            .select(*by, "user_id", "day", "n_submits", "n_tasks", "n_solved_tasks"))
