@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dropwatch.operators import features, metrics, report
+from dropwatch.operators import activity, features, metrics, report
 from dropwatch.operators.features import SplitError
 from dropwatch.params import CourseParams
 from dropwatch.plans.pipeline import CoursePipeline
@@ -213,3 +213,13 @@ def test_calendar_window_variant_equals_rows_without_gaps(spark):
     by_rows = sorted(tuple(r) for r in features.churn_features(panel).collect())
     by_days = sorted(tuple(r) for r in features.calendar_window_features(panel).collect())
     assert by_rows == by_days
+
+
+def test_small_shuffles_before_the_panel_are_not_merged(spark):
+    """One active day can stand for hundreds of panel rows, so their number counts."""
+    days = [dt.date(2025, 9, 1) + dt.timedelta(days=i) for i in range(40)]
+    daily = spark.createDataFrame([(user, days[0], 1, 1, 1) for user in range(60)],
+                                  "user_id bigint, day date, n_submits bigint, n_tasks bigint, n_solved_tasks bigint")
+    panel = activity.activity_panel(daily, activity.number_days(spark.createDataFrame([(d,) for d in days], "day date")), daily)
+    tasks = panel.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 60 * 40 and len(tasks) > 1
