@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dropwatch.operators import logistic
 from dropwatch.operators.logistic import fit_logistic_groups, logistic_scores
 from dropwatch.operators.metrics import grouped_roc_auc
 from dropwatch.params import CourseParams
@@ -106,3 +107,16 @@ def test_checkpoint_with_one_label_has_no_model(spark):
     scored = logistic_scores(rows, fits, ["x"], "checkpoint")
     auc = grouped_roc_auc(scored, ["checkpoint"], "pred_proba", "y").collect()
     assert [(r.checkpoint, r.roc_auc) for r in auc] == [(days[1], pytest.approx(5 / 6))]
+
+
+def test_groups_that_are_done_take_no_further_steps():
+    """Rounding may move a finished group again while others still need steps."""
+    calls = []
+
+    def sums(weights):
+        calls.append(set(weights))
+        far = {g: 0.0 if len(calls) == 1 + g else 1.0 for g in weights}  # group g is done at step 1 + g
+        return {g: np.array([2.0, 1.0, -len(calls), far[g], 1.0]) for g in weights}
+
+    fits = logistic._newton([0, 1, 2], sums, 1, 1.0, 3, 1e-8, None, "g")
+    assert calls == [{0, 1, 2}, {1, 2}, {2}] and set(fits) == {0, 1, 2}
