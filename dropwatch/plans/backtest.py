@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropwatch.operators.logistic import fit_logistic_groups, logistic_scores
+from dropwatch.operators.logistic import fit_logistic_checkpoints, logistic_scores
 from dropwatch.operators.metrics import grouped_roc_auc
-from dropwatch.operators.sizing import cut_lineage, held
+from dropwatch.operators.sizing import cut_lineage, for_many_passes, held
 from dropwatch.plans.pipeline import CoursePipeline
 
 
@@ -19,8 +19,8 @@ def backtest_checkpoints(pipeline: CoursePipeline, start: dt.date, end: dt.date,
     on feature rows before d, score the rows of d, and report the row
     counts, positives and exact ROC AUC of the scores.
 
-    Each feature row is expanded to the checkpoints it trains (those after
-    its day), so one aggregate per Newton step fits every checkpoint."""
+    A feature row trains all checkpoints after its day, and one aggregate per
+    Newton step fits them all."""
     p = pipeline.params
     feats = list(p.features)
     days = [r[0] for r in pipeline.calendar.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
@@ -31,34 +31,25 @@ def backtest_checkpoints(pipeline: CoursePipeline, start: dt.date, end: dt.date,
                            T.StructField("roc_auc", T.DoubleType())])
     if not days:
         return spark.createDataFrame([], schema)
-    # Read by the fits, the scoring and the counts: build it once.
-    with held(pipeline.features.select("user_id", "day", *feats, p.target)) as features:
-        return cut_lineage(_backtest(features, feats, p.target, days, C))
-
-
-def _backtest(features: DataFrame, feats: list[str], target: str, days: list[dt.date], C: float) -> DataFrame:
-    spark = features.sparkSession
-    checkpoints = F.array(*[F.lit(d) for d in days])
-    # Identical rows of a day carry the same loss terms: collapse them into
-    # a multiplicity before expanding rows to the checkpoints they train.
-    grouped = (features.where(F.col("day") < F.lit(days[-1]))
-               .groupBy("day", *feats, target).agg(F.count(F.lit(1)).alias("n")))
-    # Warm start: one pooled fit on all rows before the last checkpoint puts
-    # every checkpoint's Newton iteration close to its optimum.
-    with held(grouped):
-        pooled = fit_logistic_groups(grouped.withColumn("_all", F.lit(0)), feats, target, "_all", C=C,
-                                     weight="n", tol=1e-4)
-        start = [*pooled[0][0], pooled[0][1]] if pooled and pooled[0][0] is not None else None
-        # The expanded rows are made anew in every step; only the grouped ones are kept.
-        train = grouped.withColumn("checkpoint", F.explode(F.filter(checkpoints, lambda c: c > F.col("day")))).drop("day")
-        fits = fit_logistic_groups(train, feats, target, "checkpoint", C=C, weight="n", start=start)
-    test = features.where(F.col("day").isin(days)).withColumn("checkpoint", F.col("day"))
-    scored = logistic_scores(test, fits, feats, "checkpoint") if fits else test.withColumn("pred_proba", F.lit(None))
-    auc = grouped_roc_auc(scored, ["checkpoint"], "pred_proba", target)
-    counts = spark.createDataFrame([(d, int(fits[d][2]) if d in fits else 0) for d in days],
-                                   "checkpoint date, train_rows bigint")
-    tests = test.groupBy("checkpoint").agg(F.count(F.lit(1)).cast("bigint").alias("test_rows"),
-                                           F.sum(target).cast("bigint").alias("positives"))
+    # Identical rows of a day carry the same loss terms and the same score, so they
+    # are counted.  The fits, the scoring and the counts read them: build them once.
+    with held(pipeline.features.groupBy("day", *feats, p.target).agg(F.count(F.lit(1)).alias("n"))) as counted:
+        return cut_lineage(_backtest(counted, feats, p.target, days, C))
+
+
+def _backtest(counted: DataFrame, feats: list[str], target: str, days: list[dt.date], C: float) -> DataFrame:
+    spark = counted.sparkSession
+    # The first checkpoint after the day of a row, by its place in `days`.
+    since = F.size(F.filter(F.array(*map(F.lit, days)), lambda d: d <= F.col("day")))
+    kinds = (counted.where(F.col("day") < F.lit(days[-1])).groupBy(since.alias("since"), *feats, target)
+             .agg(F.sum("n").alias("n")).groupBy(*feats, target).agg(F.collect_list(F.struct("since", "n")).alias("seen")))
+    with held(for_many_passes(kinds)) as kinds:
+        fits = dict(zip(days, map(fit_logistic_checkpoints(kinds, feats, target, len(days), C=C).get, range(len(days)))))
+    test = counted.where(F.col("day").isin(days)).withColumnRenamed("day", "checkpoint")
+    auc = grouped_roc_auc(logistic_scores(test, fits, feats, "checkpoint"), ["checkpoint"], "pred_proba", target, "n")
+    counts = spark.createDataFrame([(d, fits[d][2]) for d in days], "checkpoint date, train_rows bigint")
+    tests = test.groupBy("checkpoint").agg(F.sum("n").cast("bigint").alias("test_rows"),
+                                           F.sum(F.col("n") * F.col(target)).cast("bigint").alias("positives"))
     out = counts.join(tests, "checkpoint", "left").join(auc.select("checkpoint", "roc_auc"), "checkpoint", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("checkpoint", "train_rows", F.coalesce("test_rows", zero).alias("test_rows"),

@@ -120,3 +120,17 @@ def test_groups_that_are_done_take_no_further_steps():
 
     fits = logistic._newton([0, 1, 2], sums, 1, 1.0, 3, 1e-8, None, "g")
     assert calls == [{0, 1, 2}, {1, 2}, {2}] and set(fits) == {0, 1, 2}
+
+
+def test_checkpoints_fit_like_separate_groups(spark):
+    rows = [(day, float(x), int((x * 7 + day) % 5 < 2 + (x > 4))) for day in range(4) for x in range(10)]
+    apart = spark.createDataFrame([(c, x, y) for c in range(3) for day, x, y in rows if day <= c], "c int, x double, y int")
+    seen = {}
+    for day, x, y in rows:
+        if day < 3:
+            seen.setdefault((x, y), []).append((day, 1))
+    counted = spark.createDataFrame([(x, y, s) for (x, y), s in seen.items()], "x double, y int, seen array<struct<since int, n bigint>>")
+    want = logistic.fit_logistic_groups(apart, ["x"], "y", "c")
+    got = logistic.fit_logistic_checkpoints(counted, ["x"], "y", 3)
+    for c, (w, b, n) in want.items():
+        assert np.allclose([*got[c][0], got[c][1]], [*w, b], atol=1e-7) and got[c][2] == n
