@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 import re
 
-from dropwatch.operators import report
+from dropwatch.operators import activity, report
 from dropwatch.plans import jobs
 from dropwatch.plans.pipeline import CoursePipeline
 from dropwatch.sources import read_table
@@ -40,3 +40,10 @@ def test_typed_export_and_report_writers(spark, sf001, scratch_dir):
     report.write_report(jobs.risk_report(spark, sf001), path)
     ranks = [r["rank"] for r in read_table(spark, path).collect()]
     assert ranks == sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_panel_partitions_follow_from_its_rows(spark, sf001, monkeypatch):
+    rows = CoursePipeline.from_dir(spark, sf001).panel.count()
+    monkeypatch.setattr(activity, "PANEL_ROWS", rows // 40)
+    panel = CoursePipeline.from_dir(spark, sf001).panel
+    assert panel.rdd.getNumPartitions() >= 40 and panel.count() == rows
