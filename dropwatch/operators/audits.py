@@ -9,15 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwatch.functions import epoch_seconds, utc_day
-from dropwatch.operators.sizing import small_side
+from dropwatch.operators.sizing import cut_lineage, small_side
+
+# A set of as many ids takes some 400 MB of a task's executor.
+MAX_REPEATED = 8_000_000
 
 
 def latest_versions(submissions: DataFrame) -> DataFrame:
     """The latest export of each submission id: the row with the greatest
     exported_at (rows equal in id and exported_at are identical copies, so
-    any one of them).  A partial aggregate with `max_by`, so every task
-    keeps one row per id before the shuffle; merging again, in any order or
-    in batches, gives the same table."""
+    any one of them).  Merging again, in any order or in batches, gives the same
+    table.
+
+    Most submissions are exported once.  Ids are counted first, and only rows whose
+    id came again are shuffled whole; with very many such ids, all rows are."""
+    counts = submissions.groupBy("submission_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = cut_lineage(counts.select("submission_id", F.lit(True).alias("again")))
+    if repeated.limit(MAX_REPEATED + 1).count() > MAX_REPEATED:
+        return _newest(submissions)
+    marked = submissions.join(F.broadcast(repeated), "submission_id", "left")
+    alone = F.col("again").isNull() & F.col("submission_id").isNotNull() & F.col("exported_at").isNotNull()
+    order = ["submission_id", *(c for c in submissions.columns if c != "submission_id")]
+    return marked.where(alone).select(*order).union(_newest(marked.where(~alone).select(*order)))
+
+
+def _newest(submissions: DataFrame) -> DataFrame:
     value_cols = [c for c in submissions.columns if c != "submission_id"]
     latest = submissions.groupBy("submission_id").agg(
         F.max_by(F.struct(*value_cols), F.col("exported_at")).alias("v"))

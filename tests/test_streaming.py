@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dropwatch.operators import audits
 from dropwatch.operators.audits import latest_versions
 from dropwatch.params import CourseParams
 from dropwatch.plans.pipeline import CoursePipeline
@@ -163,3 +164,15 @@ def test_a_repeated_batch_counts_once(spark):
     rows = [(1, dt.date(2025, 10, 1), 5, 2, 1, 0)] * 2 + [(1, dt.date(2025, 10, 1), 5, 3, 0, 1)]
     state = spark.createDataFrame(rows, "user_id long, day date, step_id long, n_rows long, solved int, batch int")
     assert [(r.n_rows, r.solved) for r in sa._summed(state).collect()] == [(5, 1)]
+
+
+@pytest.mark.parametrize("most", [8_000_000, 0])
+def test_only_repeated_submissions_are_shuffled_whole(spark, monkeypatch, most):
+    monkeypatch.setattr(audits, "MAX_REPEATED", most)
+    day = [dt.datetime(2025, 10, d) for d in range(1, 5)]
+    rows = [(1, "a", day[0]), (2, "b", day[0]), (2, "c", day[2]), (2, "d", day[1]), (3, "e", day[3]), (3, "e", day[3]),
+            (None, "f", day[0]), (None, "g", day[1])]
+    latest = latest_versions(spark.createDataFrame(rows, "submission_id long, reply string, exported_at timestamp"))
+    got = {(r.submission_id, r.reply) for r in latest.collect()}
+    assert got == {(1, "a"), (2, "c"), (3, "e"), (None, "g")} and latest.count() == 4
+    assert ("BroadcastHashJoin" in latest._jdf.queryExecution().executedPlan().toString()) == (most > 0)
