@@ -11,16 +11,15 @@ from dropwatch.functions import solves
 from dropwatch.operators import activity, features
 from dropwatch.operators.cleaning import clean_submissions
 from dropwatch.operators.sizing import cut_lineage
-from dropwatch.sources.exports import SUBMISSIONS, SUBMISSIONS_FULL, bind_columns
+from dropwatch.sources.exports import SUBMISSIONS, bind_columns
 from dropwatch.sources.runs import read_if_there
+from dropwatch.streaming.latest import landed
 
 STEP_DAY_KEYS = ["user_id", "day", "step_id"]
 
 
-def _source(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    raw = (spark.readStream.schema(SUBMISSIONS_FULL.ddl)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    return bind_columns(raw, SUBMISSIONS)
+def _source(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    return bind_columns(landed(spark, landing_dir, files_per_batch), SUBMISSIONS)
 
 
 def _run(df: DataFrame, fn, checkpoint_path: str, mode: str = "update"):
@@ -54,7 +53,7 @@ def _per_day(steps: DataFrame) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, landing_dir: str, course_structure: DataFrame,
                           course_staff: DataFrame, first_course_day: dt.date, table_path: str,
-                          checkpoint_path: str, files_per_batch: int = 8):
+                          checkpoint_path: str, files_per_batch: int | None = None):
     """Per (learner, day, step) running counts kept in the stream's state
     store (no watermark: a late row updates its day however late); each
     batch appends the changed keys.  `read_daily_activity` folds them into
@@ -73,7 +72,7 @@ def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_learner_last_seen(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
-                             files_per_batch: int = 8):
+                             files_per_batch: int | None = None):
     """Per account: first and last submission time and attempts, as a
     running aggregate in the state store; each batch appends changed
     accounts.  Values never move backwards."""
@@ -89,7 +88,7 @@ def read_learner_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_hourly_submissions(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
-                              lateness: str = "1 day", files_per_batch: int = 8):
+                              lateness: str = "1 day", files_per_batch: int | None = None):
     """Attempts per hour of submission time.  The watermark trails the
     latest submission time seen by `lateness`; rows older than that are
     dropped.  Every batch appends the new counts of its hours, open ones too."""
@@ -109,7 +108,7 @@ def read_hourly_submissions(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_feature_refresh(spark: SparkSession, landing_dir: str, course_structure: DataFrame,
                            course_staff: DataFrame, first_course_day: dt.date, state_path: str,
                            features_path: str, checkpoint_path: str, window: int = 14, horizon: int = 14,
-                           files_per_batch: int = 8):
+                           files_per_batch: int | None = None):
     """Keep the churn features current, without building the panel anew.
 
     Each batch adds its cleaned rows, counted per learner, day and step, to

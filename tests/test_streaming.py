@@ -166,6 +166,18 @@ def test_a_repeated_batch_counts_once(spark):
     assert [(r.n_rows, r.solved) for r in sa._summed(state).collect()] == [(5, 1)]
 
 
+def test_a_run_takes_all_new_files_as_one_batch(spark, sf001, staged):
+    root, parts = staged
+    landing = os.path.join(root, "landing")
+    t = load_course_tables(spark, sf001)
+    start = CourseParams().first_course_day
+    _arrive(parts, landing)
+    read_raw_submissions(spark, sf001).repartition(12).write.mode("append").parquet(landing)
+    out = os.path.join(root, "daily")
+    sa.stream_daily_activity(spark, landing, t.course_structure, t.course_staff, start, out, os.path.join(root, "ck"))
+    assert [r.batch for r in spark.read.parquet(out).select("batch").distinct().collect()] == [0]
+
+
 @pytest.mark.parametrize("most", [8_000_000, 0])
 def test_only_repeated_submissions_are_shuffled_whole(spark, monkeypatch, most):
     monkeypatch.setattr(audits, "MAX_REPEATED", most)
