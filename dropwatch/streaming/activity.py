@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwatch.functions import solves
 from dropwatch.operators import activity, features
 from dropwatch.operators.cleaning import clean_submissions
 from dropwatch.operators.sizing import cut_lineage
@@ -54,21 +53,20 @@ def _per_day(steps: DataFrame) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, landing_dir: str, course_structure: DataFrame,
                           course_staff: DataFrame, first_course_day: dt.date, table_path: str,
                           checkpoint_path: str, files_per_batch: int | None = None):
-    """Per (learner, day, step) running counts kept in the stream's state
-    store (no watermark: a late row updates its day however late); each
-    batch appends the changed keys.  `read_daily_activity` folds them into
-    per-day counts."""
-    clean = clean_submissions(_source(spark, landing_dir, files_per_batch), course_structure, course_staff,
-                              first_course_day)
-    counts = (clean.where(F.col("user_id").isNotNull()).groupBy(*STEP_DAY_KEYS)
-              .agg(F.count("submission_id").alias("n_rows"),
-                   F.max(solves().cast("int")).alias("solved")))
-    return _run(counts, _append_to(table_path), checkpoint_path)
+    """Each batch appends its own counts per learner, day and step, and
+    `read_daily_activity` adds them up per day.  A late row counts for its day
+    however late it is, and no task keeps counts between batches."""
+    append = _append_to(table_path)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        append(activity.step_days(clean_submissions(batch, course_structure, course_staff, first_course_day)), batch_id)
+
+    return _run(_source(spark, landing_dir, files_per_batch), count, checkpoint_path, mode="append")
 
 
 def read_daily_activity(spark: SparkSession, table_path: str) -> DataFrame:
-    """Daily counts from the latest value of each (learner, day, step)."""
-    return _per_day(newest(spark.read.parquet(table_path), STEP_DAY_KEYS))
+    """Daily counts over all batches."""
+    return _per_day(_summed(spark.read.parquet(table_path)))
 
 
 def stream_learner_last_seen(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,

@@ -178,6 +178,16 @@ def test_a_run_takes_all_new_files_as_one_batch(spark, sf001, staged):
     assert [r.batch for r in spark.read.parquet(out).select("batch").distinct().collect()] == [0]
 
 
+def test_daily_counts_keep_no_state_between_batches(spark, sf001, staged):
+    root, parts = staged
+    landing, progress = os.path.join(root, "landing"), os.path.join(root, "ck")
+    t = load_course_tables(spark, sf001)
+    _arrive(parts, landing)
+    sa.stream_daily_activity(spark, landing, t.course_structure, t.course_staff, CourseParams().first_course_day,
+                             os.path.join(root, "daily"), progress)
+    assert not os.path.exists(os.path.join(progress, "state"))
+
+
 @pytest.mark.parametrize("most", [8_000_000, 0])
 def test_only_repeated_submissions_are_shuffled_whole(spark, monkeypatch, most):
     monkeypatch.setattr(audits, "MAX_REPEATED", most)
