@@ -1,7 +1,7 @@
 """Benchmark passages in documents, also reworded ones, by latent semantics.
 
-Passages of a documented sample give TF-IDF vectors; a distributed randomised
-SVD finds the few directions that explain them.  Every window of every document
+The passages of all documents and items give TF-IDF vectors; a distributed
+randomised SVD finds the few directions that explain them.  Every window of every document
 is projected and compared with the benchmark items by cosine.  Candidates are
 confirmed word by word: the longest common subsequence must cover most of the
 item, and also most of its answer.
@@ -15,19 +15,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dropwatch.llm.sums import TOTAL, added_up, packed
 from dropwatch.llm.text_scan import TextSlice, text_slices
-from dropwatch.operators.sizing import held
+from dropwatch.operators.sizing import for_many_passes
 
 TERMS = 1 << 15          # hashed vocabulary
 DIMENSIONS = 64
-PASSAGE_WORDS = 32
-SAMPLE_TEXTS = 3_000     # documents, and items, that the directions are fitted on, about
+PASSAGE_WORDS = 32       # a power of 2
+SKETCH_ROWS = 2 * DIMENSIONS
 ITEMS_PER_PASS = 50_000  # benchmark items that every task holds at a time, about
-_PARTS = 8               # of the sample: each makes one array of the size of the directions
 STEP = 4                 # words between window starts
 _WINDOWS = tuple(1 << k for k in range(4, 13))  # words; an item meets windows of the size next below its own
 _RESULT = "doc_id long, item_id long, similarity double, overlap double"
@@ -38,56 +38,50 @@ def _terms(texts: TextSlice) -> np.ndarray:
     return (texts.lowered().word_hashes & np.uint64(TERMS - 1)).astype(np.int64)
 
 
-def _summed(passages: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all passages of an array that `part` makes from the terms and
-    passage numbers of a slice.  Its size is fixed; tasks add up their own."""
+def _summed(texts: DataFrame, size: int, add_to: Callable[..., None]) -> np.ndarray:
+    """An array of `size` numbers to which `add_to` adds the terms and passage
+    numbers of every slice of `texts`.  A few tasks for each core make one each."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total, random = np.zeros(size), np.random.default_rng([7, TaskContext.get().partitionId()])
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 terms = _terms(texts)
-                doc = np.repeat(np.arange(len(texts)), np.diff(texts.first_word))
-                starts = (np.arange(len(terms)) - texts.first_word[doc]) % PASSAGE_WORDS == 0
-                own = part(terms, np.cumsum(starts) - 1)
-                total = own if total is None else total + own
-        if total is not None:
-            yield packed(total)
+                if len(terms):
+                    doc = np.repeat(np.arange(len(texts)), np.diff(texts.first_word))
+                    starts = (np.arange(len(terms)) - texts.first_word[doc]) & (PASSAGE_WORDS - 1) == 0
+                    add_to(total, terms, np.cumsum(starts) - 1, random)
+        yield packed(total)
 
-    return added_up(passages.mapInArrow(add, TOTAL), layers=(1,))
+    return added_up(for_many_passes(texts).mapInArrow(add, TOTAL))
 
 
-def latent_directions(sample: DataFrame) -> np.ndarray:
+def latent_directions(texts: DataFrame) -> np.ndarray:
     """One vector per term, so that the sum over a passage's words is its place
     in latent space.  The directions are the leading right singular vectors of
-    the TF-IDF matrix of the passages in `sample` (column `text`), from three
-    rounds of randomised range finding.  Each is divided by its singular value:
-    otherwise the language of a passage would outweigh its content."""
-    passages_and_seen = _summed(sample, lambda terms, passage: np.append(np.bincount(
-        np.unique(passage * TERMS + terms) % TERMS, minlength=TERMS), len(np.unique(passage))))
-    count, seen = passages_and_seen[-1], passages_and_seen[:-1]
-    weight = np.log((count + 1) / (seen + 1)).astype(np.float32)
-    found = np.random.default_rng(7).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
-    for _ in range(3):
-        basis, _ = np.linalg.qr(found)
-        found = _summed(sample, lambda terms, passage, basis=basis: _through(terms, passage, basis, weight))
-        found = found.reshape(TERMS, DIMENSIONS)
-    values, turn = np.linalg.eigh(basis.T @ found)
-    return (basis @ (turn / np.sqrt(np.maximum(values, 1e-6 * values[-1] + 1e-12)))) * weight[:, None]
-
-
-def _through(terms: np.ndarray, passage: np.ndarray, basis: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """A'A times the basis, for the unit-length TF-IDF rows A of one slice."""
-    out = np.zeros((TERMS, DIMENSIONS), np.float32)
-    if len(terms):
-        first = np.flatnonzero(np.diff(passage, prepend=-1))
-        length = np.sqrt(np.add.reduceat(weight[terms] ** 2, first)) + 1e-9
-        rows = np.add.reduceat(basis.T.copy()[:, terms] * weight[terms], first, axis=1) / length ** 2
-        order = np.argsort(terms, kind="stable")
-        first = np.flatnonzero(np.diff(terms[order], prepend=-1))
-        back = rows[:, passage[order]] * weight[terms[order]]
-        out[terms[order][first]] = np.add.reduceat(back, first, axis=1).T
-    return out.ravel()
+    the TF-IDF matrix of all passages in `texts` (column `text`), by a randomised
+    sketch: every passage is added, with a random sign, to one of `SKETCH_ROWS`
+    rows, which keep the matrix's leading directions.  Each is divided by its singular
+    value: otherwise the language of a passage would outweigh its content."""
+
+    def count(total: np.ndarray, terms: np.ndarray, passage: np.ndarray, random: np.random.Generator) -> None:
+        place = np.sort((passage * TERMS + terms).astype(np.int32 if passage[-1] < 1 << 16 else np.int64))
+        total[:-1] += np.bincount(place[np.diff(place, prepend=-1) > 0] & (TERMS - 1), minlength=TERMS)
+        total[-1] += passage[-1] + 1
+
+    *seen, passages = _summed(texts, TERMS + 1, count)
+    weight = np.log((passages + 1) / (np.array(seen) + 1)).astype(np.float32)
+
+    def sketch(total: np.ndarray, terms: np.ndarray, passage: np.ndarray, random: np.random.Generator) -> None:
+        own = weight[terms]
+        length = np.sqrt(np.bincount(passage, own ** 2)) + 1e-9
+        row, sign = random.integers(SKETCH_ROWS, size=len(length)), random.choice((-1.0, 1.0), len(length))
+        np.add.at(total, row[passage] * TERMS + terms, own * (sign / length)[passage])
+
+    rows = _summed(texts, SKETCH_ROWS * TERMS, sketch).reshape(SKETCH_ROWS, TERMS)
+    values, turn = np.linalg.eigh(rows @ rows.T)
+    values, turn = values[-DIMENSIONS:], turn[:, -DIMENSIONS:]
+    return rows.T @ (turn / np.maximum(values, 1e-6 * values[-1] + 1e-12)) * weight[:, None]
 
 
 def common_subsequence(text: list[str], item: list[str]) -> list[bool]:
@@ -140,10 +134,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5
     known = items.count()
     if not known:
         return docs.sparkSession.createDataFrame([], _RESULT)
-    some = [table.select("text").sample(min(1.0, SAMPLE_TEXTS / max(rows, 1)), seed=7)
-            for table, rows in ((items, known), (docs, docs.count()))]
-    with held(some[0].union(some[1]).where("text is not null").repartition(_PARTS)) as sample:
-        vectors = latent_directions(sample).astype(np.float32)
+    vectors = latent_directions(docs.select("text").union(items.select("text"))).astype(np.float32)
     passes = -(-known // ITEMS_PER_PASS)
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     blocks = (items.where(share == part).collect() for part in range(passes))

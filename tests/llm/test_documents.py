@@ -251,3 +251,19 @@ def test_common_words_come_from_all_documents(documents):
     name = lambda i: "zz" + chr(97 + i // 26) + chr(97 + i % 26)
     docs = documents([(i, f"the {name(i // 100)}" if i % 100 == 0 else "the") for i in range(5000)])
     assert common_words(docs) == ["the", *(name(i) for i in range(50))]
+
+
+def test_every_document_has_a_part_in_the_latent_directions(documents, prose, spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    fit = decontamination.latent_directions
+
+    def counted(texts):
+        seen.add(texts.count())
+        return fit(texts)
+
+    monkeypatch.setattr(decontamination, "latent_directions", counted)
+    item = prose(30) + "."
+    rows = [(k, prose(12)) for k in range(7_000)] + [(7_000, f"{prose(40)} {item} {prose(40)}")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_matches(documents(rows), benchmark).collect()] == [(7_000, 1)]
+    assert seen.value == len(rows) + 1
