@@ -13,6 +13,7 @@ from dropwatch.operators.sizing import cut_lineage, small_side
 
 # A set of as many ids takes some 400 MB of a task's executor.
 MAX_REPEATED = 8_000_000
+MAP_ROWS = 1 << 22  # of 64 bits each: the map that marks more ids than that
 
 
 def latest_versions(submissions: DataFrame) -> DataFrame:
@@ -22,17 +23,30 @@ def latest_versions(submissions: DataFrame) -> DataFrame:
     table.
 
     Most submissions are exported once.  Ids are counted first, and only rows whose
-    id came again are shuffled whole; with very many such ids, all rows are."""
+    id came again are shuffled whole.  Very many such ids are marked in a bit map of
+    bounded size; ids that share a bit with one of them are shuffled too."""
     counts = submissions.groupBy("submission_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = cut_lineage(counts.select("submission_id", F.lit(True).alias("again")))
     if repeated.limit(MAX_REPEATED + 1).count() > MAX_REPEATED:
-        return _newest(submissions)
-    marked = submissions.join(F.broadcast(repeated), "submission_id", "left")
+        marked = _marked_in_map(submissions, repeated)
+    else:
+        marked = submissions.join(F.broadcast(repeated), "submission_id", "left")
     alone = F.col("again").isNull() & F.col("submission_id").isNotNull() & F.col("exported_at").isNotNull()
     order = ["submission_id", *(c for c in submissions.columns if c != "submission_id")]
     return marked.where(alone).select(*order).union(_newest(marked.where(~alone).select(*order)))
 
 
+def _marked_in_map(submissions: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`submissions` with `again`: true for every repeated id and for a few others,
+    null for the rest."""
+    place = F.xxhash64("submission_id")
+    row, bit = F.pmod(F.shiftright(place, 6), F.lit(MAP_ROWS)), F.pmod(place, F.lit(64)).cast("int")
+    bits = repeated.groupBy(row.alias("map_row")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("map_bits"))
+    return (submissions.withColumn("map_row", row).join(F.broadcast(bits), "map_row", "left")
+            .withColumn("again", F.when(F.getbit("map_bits", bit) == 1, True)))
+
+
 def _newest(submissions: DataFrame) -> DataFrame:
     value_cols = [c for c in submissions.columns if c != "submission_id"]
     latest = submissions.groupBy("submission_id").agg(

@@ -197,4 +197,11 @@ def test_only_repeated_submissions_are_shuffled_whole(spark, monkeypatch, most):
     latest = latest_versions(spark.createDataFrame(rows, "submission_id long, reply string, exported_at timestamp"))
     got = {(r.submission_id, r.reply) for r in latest.collect()}
     assert got == {(1, "a"), (2, "c"), (3, "e"), (None, "g")} and latest.count() == 4
-    assert ("BroadcastHashJoin" in latest._jdf.queryExecution().executedPlan().toString()) == (most > 0)
+    assert "BroadcastHashJoin" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_map_marks_all_repeated_ids_and_few_others(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("submission_id"))
+    marked = audits._marked_in_map(rows, rows.where("submission_id % 20 = 0")).where("again")
+    assert marked.where("submission_id % 20 = 0").count() == 1000
+    assert marked.count() < 1010
