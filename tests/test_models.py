@@ -203,3 +203,14 @@ def test_boosted_trees_lower_the_loss_with_every_round():
             odds += leaves[8 * tree + leaf]
         losses.append((rows * np.logaddexp(0, odds) - ones * odds).sum())
     assert losses == sorted(losses, reverse=True) and losses[-1] < 0.8 * losses[0]
+
+
+@pytest.mark.parametrize("name", ["CatBoost", "LogisticRegression", "RandomForest"])
+def test_counted_rows_give_the_same_model_and_metrics(spark, sf001, name):
+    p = CoursePipeline.from_dir(spark, sf001)
+    settings = {"random_state": 2023}
+    _, counted = training.train_and_evaluate(p, name, settings)
+    _, scored = training.fit_and_score(p, name, settings)
+    got, want = counted.first(), metrics.evaluate(scored, "target_14d").first()
+    assert got[1:] == want[1:] and got.roc_auc == pytest.approx(want.roc_auc, abs=1e-9)
+    assert p.kinds.agg(F.sum("rows")).first()[0] == p.features.count() > p.kinds.count()
