@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dropwatch.operators import boosting, forest, metrics, models
 from dropwatch.operators.logistic import fit_logistic_groups
-from dropwatch.plans import configs, jobs, training
+from dropwatch.plans import configs, jobs, pipeline, training
 from dropwatch.plans.pipeline import CoursePipeline
 
 FEATURES = ["days_offline", "solved_total", "success_rate_14d", "avg_submits_14d"]
@@ -214,3 +214,12 @@ def test_counted_rows_give_the_same_model_and_metrics(spark, sf001, name):
     got, want = counted.first(), metrics.evaluate(scored, "target_14d").first()
     assert got[1:] == want[1:] and got.roc_auc == pytest.approx(want.roc_auc, abs=1e-9)
     assert p.kinds.agg(F.sum("rows")).first()[0] == p.features.count() > p.kinds.count()
+
+
+def test_a_batch_builds_the_features_of_a_course_start_once(spark, sf001, scratch_dir, monkeypatch):
+    p = CoursePipeline.from_dir(spark, sf001)
+    wanted = p.tables.run_configs.where("model_name = 'LogisticRegression'").orderBy("config_id").limit(2)
+    built, build = [], pipeline.features.churn_features
+    monkeypatch.setattr(pipeline.features, "churn_features", lambda *args: built.append(1) or build(*args))
+    configs.run_config_batch(spark, p.tables, wanted, os.path.join(scratch_dir, "results"), os.path.join(scratch_dir, "log"))
+    assert len(built) == wanted.select("first_course_day").distinct().count()
