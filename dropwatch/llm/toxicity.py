@@ -25,6 +25,7 @@ from dropwatch.operators.sizing import cut_lineage, small_side
 TRAINING_TEXTS = 20_000   # labelled texts that training reads, about
 LANDMARKS = 256
 EXAMPLE_WORDS = 4_000     # training words of each kind
+SLICE_BYTES = 1 << 19     # of texts measured at a time; their triples take far more memory
 _DECAY = 0.6              # weight of a triple for every character in between
 _NO_WORDS = -2.0          # margin of a text without words
 # Second and third character of a triple, counted from the first, up to three
@@ -198,7 +199,7 @@ def train_toxicity(texts: DataFrame) -> ToxicityModel:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([*(pa.array(part) for part in model.text_features(texts).T),
                                                   batch.column(1).slice(texts.row, len(texts)).cast(pa.float64())],
                                                  names=["top", "second", "words", "label"])
@@ -217,7 +218,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(batch.schema.get_field_index("text"))):
+            for texts in text_slices(batch.column(batch.schema.get_field_index("text")), SLICE_BYTES):
                 rows = batch.slice(texts.row, len(texts))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shared.value.scores(texts))],
                                                  names=[*rows.schema.names, "score"])
