@@ -47,3 +47,11 @@ def test_panel_partitions_follow_from_its_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(activity, "PANEL_ROWS", rows // 40)
     panel = CoursePipeline.from_dir(spark, sf001).panel
     assert panel.rdd.getNumPartitions() >= 40 and panel.count() == rows
+
+
+def test_tasks_of_the_daily_counts_follow_from_the_attempts(spark, sf001, monkeypatch):
+    clean = CoursePipeline.from_dir(spark, sf001).clean
+    want = sorted(tuple(r) for r in activity.daily_activity(clean).collect())
+    monkeypatch.setattr(activity, "ATTEMPTS", clean.count() // 40)
+    daily = activity.daily_activity(clean)
+    assert daily.rdd.getNumPartitions() >= 39 and sorted(tuple(r) for r in daily.collect()) == want
